@@ -7,18 +7,9 @@ never leave the JVM.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three ways a reading time is written, tried in this order:
-#   yyyy-MM-dd HH:mm:ss, yy-MM-dd HH:mm:ss (yy is 2000-2099), yyyyMMddHHmmss.
-# Each field has exactly its digits and the whole text must match.
-DASHED_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-SHORT_YEAR_TIME = r"^\d{2}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-COMPACT_TIME = r"^\d{14}$"
-
 # A decimal number: optional sign, digits with an optional point and fraction
 # (or a point and digits), and an optional exponent.
 NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -26,41 +17,53 @@ NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Characters removed around temperature text (Java's \s class).
 WHITE_SPACE = " \t\n\r\f\u000b"
 
-_DOUBLE_MAX = sys.float_info.max
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def compact_time_text(dtg: Column | str) -> Column:
-    """The reading time as 14 digits ``yyyyMMddHHmmss``, or null when the
-    text matches none of the three styles. Two-digit years get the prefix 20."""
+def _separators_at(s: Column, positions: dict[int, str]) -> Column:
+    cond = F.lit(True)
+    for pos, ch in positions.items():
+        cond = cond & (F.substring(s, pos, 1) == F.lit(ch))
+    return cond
+
+
+def iso_time_text(dtg: Column | str) -> Column:
+    """The reading time rewritten as ``yyyy-MM-dd HH:mm:ss``, or null when the
+    text matches none of the three styles, tried in this order:
+    ``yyyy-MM-dd HH:mm:ss``, ``yy-MM-dd HH:mm:ss`` (yy is 2000-2099) and
+    ``yyyyMMddHHmmss``. Each field has exactly its digits and the whole text
+    must match.
+
+    Styles are told apart by length and fixed separator positions, and every
+    other character must be a digit. Only plain string functions on the
+    input column are used, each derived value once, so the generated code
+    stays small.
+    """
     s = _col(dtg)
+    n = F.length(s)
     digits = F.translate(s, "-: ", "")
-    return (
-        F.when(s.rlike(DASHED_TIME), digits)
-        .when(s.rlike(SHORT_YEAR_TIME), F.concat(F.lit("20"), digits))
-        .when(s.rlike(COMPACT_TIME), s)
+    numeric = F.translate(digits, "0123456789", "") == F.lit("")
+    digit_count = F.when(n == 19, 14).when(n == 17, 12).when(n == 14, 14)
+    compact_iso = F.concat(
+        F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"), F.substring(s, 7, 2), F.lit(" "),
+        F.substring(s, 9, 2), F.lit(":"), F.substring(s, 11, 2), F.lit(":"), F.substring(s, 13, 2),
+    )
+    iso = (
+        F.when((n == 19) & _separators_at(s, {5: "-", 8: "-", 11: " ", 14: ":", 17: ":"}), s)
+        .when((n == 17) & _separators_at(s, {3: "-", 6: "-", 9: " ", 12: ":", 15: ":"}), F.concat(F.lit("20"), s))
+        .when(n == 14, compact_iso)
     )
+    return F.when(numeric & (F.length(digits) == digit_count), iso)
 
 
 def parse_reading_time(dtg: Column | str) -> Column:
     """Parse a reading time into ``timestamp_ntz``; null when no style matches,
-    when a field is out of range or when the date does not exist.
-
-    The value is built from its parts, so the session time zone never shifts it.
-    """
-    c = compact_time_text(dtg)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
-
-    hour, minute, second = part(9, 2), part(11, 2), part(13, 2)
-    return F.when(
-        (hour < 24) & (minute < 60) & (second < 60),
-        F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), hour, minute, second),
-    )
+    when a field is out of range (hour 24, minute or second 60) or when the
+    date does not exist. The text is read as written, so no time zone ever
+    shifts it."""
+    return iso_time_text(dtg).try_cast("timestamp_ntz")
 
 
 def strip_white_space(text: Column | str) -> Column:
@@ -70,10 +73,18 @@ def strip_white_space(text: Column | str) -> Column:
 def parse_temperature(text: Column | str) -> Column:
     """Temperature text to double: null for empty, malformed and non-finite
     values (``NaN``, ``Infinity``, numbers beyond the double range).
-    Values are never scaled or range-checked."""
+    Values are never scaled or range-checked.
+
+    Only sign, digit, point and exponent characters are allowed, which
+    leaves the cast exactly the plain decimal form (optional sign, digits
+    with an optional point and fraction or a point and digits, optional
+    exponent); ``NaN``, ``Infinity``, type suffixes and hex forms cannot pass.
+    """
     t = strip_white_space(text)
-    value = F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(_DOUBLE_MAX), value)
+    value = t.try_cast("double")
+    plain = F.translate(t, "0123456789+-.eE", "") == F.lit("")
+    finite = value * F.lit(0.0) == F.lit(0.0)
+    return F.when(plain & finite, value)
 
 
 def is_missing_text(text: Column | str) -> Column:
