@@ -82,7 +82,7 @@ class Rule:
                     self.extreme, self.special_label, self.extreme_label)
 
 
-# Reference thresholds, in degrees Celsius:
+# Preset thresholds, in degrees Celsius:
 #   heatwave: days with daily_max >= 25, of which >= 3 with daily_max >= 30 (tropical), >= 5 days
 #   coldwave: days with daily_max < 0, of which >= 3 with daily_min < -10 (high frost), >= 5 days
 HEATWAVE = Rule(

@@ -37,7 +37,8 @@ def annual_extremes(days: DataFrame) -> DataFrame:
 
 
 def special_day_counts(days: DataFrame, heat: Rule = HEATWAVE, cold: Rule = COLDWAVE) -> DataFrame:
-    """Per station and year: days, hot, tropical, freezing and high-frost days."""
+    """Per station and year: days, hot, tropical, freezing and high-frost days
+    under the preset thresholds."""
     return days.groupBy("station", F.year("date").alias("year")).agg(
         F.count("*").alias("days"),
         F.count_if(heat.qualifies.holds()).alias("hot_days"),

@@ -16,7 +16,7 @@ from spells.operators import readings, report, runs
 from spells.sources import fixed_width as fw
 from spells.sources.storage import read_table
 
-REFERENCE_STATION = "04170_T_a"
+DEFAULT_STATION = "04170_T_a"
 
 
 def lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +84,13 @@ def layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heatwave_report_from_archive(
-    spark: SparkSession, data_dir: str, station: str = REFERENCE_STATION, first: str | None = None, last: str | None = None
+    spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION, first: str | None = None, last: str | None = None
 ) -> DataFrame:
     return report_from_archive(lines_table(spark, data_dir), HEATWAVE, station, MonthRange.of(first, last))
 
 
 def coldwave_report_from_archive(
-    spark: SparkSession, data_dir: str, station: str = REFERENCE_STATION, first: str | None = None, last: str | None = None
+    spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION, first: str | None = None, last: str | None = None
 ) -> DataFrame:
     return report_from_archive(lines_table(spark, data_dir), COLDWAVE, station, MonthRange.of(first, last))
 

@@ -17,7 +17,7 @@ from spells.functions.rules import COLDWAVE, HEATWAVE, PRESETS, Rule, rule_by_na
 from spells.operators import climate, quality, readings, report, runs
 from spells.sources.storage import read_table
 
-REFERENCE_STATION = "04170_T_a"
+DEFAULT_STATION = "04170_T_a"
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.duplicate_readings(clean_readings(spark, data_dir))
 
 
-def station_filter(spark: SparkSession, data_dir: str, stations: Iterable[str] | str = (REFERENCE_STATION,)) -> DataFrame:
+def station_filter(spark: SparkSession, data_dir: str, stations: Iterable[str] | str = (DEFAULT_STATION,)) -> DataFrame:
     return readings.station_filter(raw(spark, data_dir), stations)
 
 
@@ -163,21 +163,21 @@ def _one_station_episodes(spark: SparkSession, data_dir: str, rule: Rule, statio
     return runs.episodes(station_days(spark, data_dir, [station]), rule)
 
 
-def heatwave_report(spark: SparkSession, data_dir: str, station: str = REFERENCE_STATION) -> DataFrame:
+def heatwave_report(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
     return report.episode_report(_one_station_episodes(spark, data_dir, HEATWAVE, station), HEATWAVE)
 
 
-def coldwave_report(spark: SparkSession, data_dir: str, station: str = REFERENCE_STATION) -> DataFrame:
+def coldwave_report(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
     return report.episode_report(_one_station_episodes(spark, data_dir, COLDWAVE, station), COLDWAVE)
 
 
-def episode_count(spark: SparkSession, data_dir: str, rule: str = "heatwave", station: str = REFERENCE_STATION) -> DataFrame:
+def episode_count(spark: SparkSession, data_dir: str, rule: str = "heatwave", station: str = DEFAULT_STATION) -> DataFrame:
     r = rule_by_name(rule)
     return runs.episode_count(_one_station_episodes(spark, data_dir, r, station), r.name, station)
 
 
 def episodes_first_n(
-    spark: SparkSession, data_dir: str, rule: str = "heatwave", station: str = REFERENCE_STATION, n: int = 20
+    spark: SparkSession, data_dir: str, rule: str = "heatwave", station: str = DEFAULT_STATION, n: int = 20
 ) -> DataFrame:
     r = rule_by_name(rule)
     return report.first_n(_one_station_episodes(spark, data_dir, r, station), n)
