@@ -240,3 +240,38 @@ FROM day_values GROUP BY ALL
 """
 
 STATION_FILTER = "SELECT * FROM obs_raw WHERE trim(location, ' ') = '04170_T_a'"
+
+
+def _ts(c: str) -> str:
+    """SQL for a reading time: one of three styles, exact digits, valid ranges."""
+    compact = f"""CASE
+      WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN replace(replace(replace({c}, '-', ''), ':', ''), ' ', '')
+      WHEN regexp_full_match({c}, '\\d{{2}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN '20' || replace(replace(replace({c}, '-', ''), ':', ''), ' ', '')
+      WHEN regexp_full_match({c}, '\\d{{14}}') THEN {c} END"""
+    return f"""CASE WHEN ({compact}) IS NOT NULL
+      AND CAST(substr({compact}, 9, 2) AS INT) < 24 AND CAST(substr({compact}, 11, 2) AS INT) < 60
+      AND CAST(substr({compact}, 13, 2) AS INT) < 60
+      THEN try_strptime({compact}, '%Y%m%d%H%M%S') END"""
+
+
+def _num(c: str) -> str:
+    """SQL for a temperature: plain decimal text after trimming, finite."""
+    t = f"regexp_replace({c}, '^[\\s\\v]+|[\\s\\v]+$', '', 'g')"
+    v = f"CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+PARSE_MULTI_FORMAT_DATE = f"""
+SELECT dtg, {_ts('dtg')} AS ts, CAST({_ts('dtg')} AS DATE) AS date
+FROM (SELECT DISTINCT dtg FROM obs_raw WHERE dtg IS NOT NULL)
+"""
+
+SAFE_NUMERIC_CAST = f"""
+SELECT raw_text, {_num('raw_text')} AS value FROM (
+  SELECT tx_dryb_10 AS raw_text FROM obs_raw WHERE tx_dryb_10 IS NOT NULL
+  UNION
+  SELECT tn_dryb_10 FROM obs_raw WHERE tn_dryb_10 IS NOT NULL
+)
+"""
+
+DROP_UNDATED = f"SELECT * FROM obs_raw WHERE ({_ts('dtg')}) IS NOT NULL"
