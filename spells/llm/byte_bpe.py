@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spells.llm.batches import by_size
+
 #: File of the default ranks inside the folder TOKENIZER_DIR, and the pattern that splits texts for it.
 MULTI_RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -176,7 +178,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(ranks.value, pattern)
-        for batch in batches:
+        for batch in by_size(batches):
             ids = bpe.encode_batch([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "ids"]

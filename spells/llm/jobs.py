@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spells.llm import (
-    byte_bpe, embedding_groups, fingerprints, language, licenses, packing, quality, sharding, simhash, token_files, word_tokens,
+    batches, byte_bpe, embedding_groups, fingerprints, language, licenses, packing, quality, sharding, simhash, token_files, word_tokens,
 )
 from spells.llm.stored import stored
 from spells.sources.storage import fresh_dir, read_table

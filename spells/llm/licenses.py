@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spells.llm.batches import by_size
+
 #: A-Z in lower case; ASCII signs and spaces part words; other bytes belong to words.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256)
@@ -156,7 +158,7 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates)
         kind = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64())]))
-        for batch in batches:
+        for batch in by_size(batches):
             words = [text_words(t.as_buffer().to_pybytes()) if t.is_valid else [] for t in batch.column(1)]
             found = [[dict(zip(("label", "first_word", "end_word"), m)) for m in scanner.find(row)] for row in words]
             yield pa.RecordBatch.from_arrays(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spells.llm.batches import by_size
 from spells.llm.stored import stored
 from spells.llm.word_tokens import WordTokenizer, with_end
 
@@ -28,7 +29,7 @@ def encoded(docs: DataFrame, config: str, end_id: int, id_col: str, text_col: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, first, part = WordTokenizer(config), 0, TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in by_size(batches):
             ids, ends = with_end(*tokenizer.encode(batch.column(1)), end_id)
             data = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(batch), [None, pa.py_buffer(ends * ID_BYTES), pa.py_buffer(ids)]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spells.llm.batches import by_size
 from spells.llm.word_tokens import WordTokenizer, with_end
 
 ID_BYTES = 4
@@ -92,9 +93,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, first, part = WordTokenizer(config), 0, TaskContext.get().partitionId()
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in by_size(batches):
             ids, ends = with_end(*tokenizer.encode(batch.column(1)), end_id)
             borders = EliasFano.encode(ends)
             doc_ids = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column(0))
