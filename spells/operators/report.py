@@ -112,27 +112,16 @@ def top_extremes(episodes_df: DataFrame, rules: Sequence[Rule], n: int = 10) ->
     ties share a rank and every row with rank <= n is kept, so a rule may
     return more than n rows. Null extremes are never ranked.
 
-    The cut value (the n-th most extreme) comes from a top-k scalar subquery,
-    in which every task keeps only n rows; the rank window then sees only the
-    rows at or beyond the cut instead of every episode of the rule.
+    One rank over all rules lets Spark keep only each task's best rows before
+    they are shuffled.
     """
-    parts = []
-    for r in rules:
-        sub = episodes_df.filter((F.col("rule") == r.name) & F.col("extreme_temp").isNotNull())
-        key = F.col("extreme_temp").desc() if r.hottest_first else F.col("extreme_temp").asc()
-        top = sub.orderBy(key).limit(n)
-        if r.hottest_first:
-            cut = top.agg(F.min("extreme_temp")).scalar()
-            kept = sub.filter(F.col("extreme_temp") >= cut)
-        else:
-            cut = top.agg(F.max("extreme_temp")).scalar()
-            kept = sub.filter(F.col("extreme_temp") <= cut)
-        w = Window.partitionBy("rule").orderBy(key)
-        parts.append(kept.withColumn("rank", F.rank().over(w).cast("bigint")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("rule", "rank", "station", *RUN_COLUMNS)
+    coldest = [r.name for r in rules if not r.hottest_first]
+    key = F.when(F.col("rule").isin(coldest), F.col("extreme_temp")).otherwise(-F.col("extreme_temp"))
+    ranked = episodes_df.filter(F.col("rule").isin([r.name for r in rules]) & F.col("extreme_temp").isNotNull())
+    rank = F.rank().over(Window.partitionBy("rule").orderBy(key))
+    return ranked.withColumn("rank", rank).filter(F.col("rank") <= n).select(
+        "rule", F.col("rank").cast("bigint").alias("rank"), "station", *RUN_COLUMNS
+    )
 
 
 def export_csv(episodes_df: DataFrame, path: str) -> None:

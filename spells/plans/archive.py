@@ -7,6 +7,9 @@ members are dropped in the scan's first stage without any join.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +32,14 @@ def chosen_lines(lines: DataFrame, months: MonthRange = MonthRange()) -> DataFra
     return lines.withColumn("month", code).filter(code.isNotNull() & months.code_predicate(code))
 
 
-def month_sliced(lines: DataFrame, months: MonthRange = MonthRange()) -> DataFrame:
+def month_sliced(lines: DataFrame, months: MonthRange = MonthRange(), stations=None) -> DataFrame:
     """Chosen members sliced by name: ``archive, src_file, month, line_no`` and
-    the six fields, one row per data line."""
+    the six fields, one row per data line. With ``stations``, lines that hold
+    none of their codes are dropped before they are cut."""
     chosen = chosen_lines(lines, months)
+    if stations is not None:
+        named = reduce(or_, (F.col("line").contains(code) for code in stations), F.lit(False))
+        chosen = chosen.filter(fw.is_header("line") | named)
     governed = fw.data_lines(chosen.drop("month"))
     sliced = fw.slice_fields(governed, keep=("archive", "member", "line_no"))
     return sliced.select(
@@ -43,7 +50,7 @@ def month_sliced(lines: DataFrame, months: MonthRange = MonthRange()) -> DataFra
 
 def archive_days(lines: DataFrame, months: MonthRange = MonthRange(), stations=None) -> DataFrame:
     """Daily extremes from archive lines: select, slice, clean, reduce."""
-    sliced = month_sliced(lines, months)
+    sliced = month_sliced(lines, months, stations)
     return readings.daily_extremes(readings.clean_readings(sliced, stations))
 
 

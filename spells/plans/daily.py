@@ -192,7 +192,7 @@ def top_extreme_episodes(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 
 def episode_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = station_days(spark, data_dir)
+    days = station_days(spark, data_dir).checkpoint()  # read twice below
     return runs.episode_days(runs.all_station_episodes(days), days)
 
 
@@ -206,7 +206,7 @@ def episodes_with_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = station_days(spark, data_dir)
+    days = station_days(spark, data_dir).checkpoint()  # read twice below
     return climate.station_episode_summary(days, runs.all_station_episodes(days))
 
 

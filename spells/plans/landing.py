@@ -70,12 +70,21 @@ def sliced_members(lines: DataFrame) -> DataFrame:
 
 def land_members(lines: DataFrame, path: str) -> None:
     """Land archive lines as string columns partitioned by year, month and
-    archive; a member landed again replaces its earlier rows."""
-    land_parquet(sliced_members(lines), path, LANDED_PARTITIONS)
+    archive; a member landed again replaces all its earlier rows.
+
+    Each member also gets a row without a line number. It replaces the
+    member's folder even when none of its lines can be read any more."""
+    rows = sliced_members(lines)
+    members = lines.filter(fw.is_exact_month_file("member")).select("archive", "member").distinct()
+    marks = members.select(
+        "archive", F.col("member").alias("src_file"),
+        F.substring("member", 9, 4).cast("int").alias("year"), F.substring("member", 13, 2).cast("int").alias("month"),
+    )
+    land_parquet(rows.unionByName(marks, allowMissingColumns=True), path, LANDED_PARTITIONS)
 
 
 def read_landed_members(spark: SparkSession, path: str) -> DataFrame:
-    return read_landed(spark, path, LANDED_SCHEMA)
+    return read_landed(spark, path, LANDED_SCHEMA).filter("line_no is not null")
 
 
 def _append_events(pending: DataFrame, status: str, log: DataFrame, log_path: str) -> None:
@@ -124,40 +133,42 @@ def land_pending(
     finds nothing pending and lands nothing."""
     pending = pending_members(lines, log).checkpoint(eager=True)
     _append_events(pending, "started", log, log_path)
-    todo = fw.join_member_table(lines, pending, fw.MAX_BROADCAST_MEMBERS)
+    todo = lines.join(pending, ["archive", "member"], "left_semi")
     land_members(todo, landed_path)
     _append_events(pending, "done", read_log(spark, log_path, log), log_path)
     landed = read_landed_members(spark, landed_path)
     chosen = pending.select("archive", F.col("member").alias("src_file"))
-    return landed.join(F.broadcast(chosen), ["archive", "src_file"], "left_semi")
+    return landed.join(chosen, ["archive", "src_file"], "left_semi")
 
 
 def refresh_episodes(
     spark: SparkSession,
     raw: DataFrame,
     stored_episodes: DataFrame,
+    members: DataFrame,
     new_rows: DataFrame,
     out_path: str,
 ) -> DataFrame:
-    """Bring stored episodes up to date after members were (re)landed.
+    """Bring stored episodes up to date after ``members`` (archive, src_file)
+    were (re)landed as ``new_rows``.
 
-    Readings are the raw rows with every newly landed (archive, src_file)
-    replaced by its new rows. Only stations with new readings are
-    recomputed, from their whole history, so runs that cross from old months
+    Readings are the raw rows with all rows of these members replaced by the
+    new ones. Only stations with new or replaced readings are recomputed, from their whole history, so runs that cross from old months
     into new ones are joined; other stations keep their stored episodes.
     The updated table is written to ``out_path`` and returned, read back."""
-    replaced = new_rows.select("archive", "src_file").distinct()
-    kept = raw.join(F.broadcast(replaced), ["archive", "src_file"], "left_anti")
+    kept = raw.join(members, ["archive", "src_file"], "left_anti")
+    replaced = raw.join(members, ["archive", "src_file"], "left_semi")
     new_raw = new_rows.select(*[
         F.col(c) if c in new_rows.columns else F.lit(None).cast(RAW_SCHEMA[c].dataType).alias(c)
         for c in RAW_SCHEMA.fieldNames()
     ])
     all_raw = kept.select(*RAW_SCHEMA.fieldNames()).unionByName(new_raw)
-    affected = readings.clean_readings(new_raw).select("station").distinct().checkpoint(eager=True)
+    changed = new_raw.unionByName(replaced.select(*RAW_SCHEMA.fieldNames()))
+    affected = readings.clean_readings(changed).select("station").distinct().checkpoint(eager=True)
     days = readings.daily_extremes(readings.clean_readings(all_raw))
-    days = days.join(F.broadcast(affected), "station", "left_semi")
+    days = days.join(affected, "station", "left_semi")
     fresh = runs.all_station_episodes(days)
-    unchanged = stored_episodes.join(F.broadcast(affected), "station", "left_anti")
+    unchanged = stored_episodes.join(affected, "station", "left_anti")
     updated = unchanged.select(*report.EPISODE_SCHEMA.fieldNames()).unionByName(
         fresh.select(*report.EPISODE_SCHEMA.fieldNames())
     )
@@ -177,8 +188,7 @@ def land_quarantine(raw: DataFrame, quarantine_path: str, clean_path: str) -> No
     with a station and a time go on to the clean readings."""
     tagged = quality.with_quarantine_reasons(raw)
     tagged.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    usable = tagged.filter(~F.array_contains("reasons", "no_station") & ~F.array_contains("reasons", "bad_time"))
-    land_clean_readings(usable.drop("reasons"), clean_path)
+    land_clean_readings(raw, clean_path)
 
 
 # ---- jobs ------------------------------------------------------------------------
@@ -207,8 +217,10 @@ def episode_refresh_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     runs.all_station_episodes(days).write.partitionBy("rule").parquet(stored_path)
     stored = read_landed(spark, stored_path, report.EPISODE_SCHEMA)
     log = read_table(spark, data_dir, "landing_log")
-    new_rows = land_pending(spark, lines_table(spark, data_dir), log, f"{work}/landed", f"{work}/log")
-    return refresh_episodes(spark, raw_df, stored, new_rows, f"{work}/episodes_v1")
+    lines = lines_table(spark, data_dir)
+    members = pending_members(lines, log).select("archive", F.col("member").alias("src_file"))
+    new_rows = land_pending(spark, lines, log, f"{work}/landed", f"{work}/log")
+    return refresh_episodes(spark, raw_df, stored, members, new_rows, f"{work}/episodes_v1")
 
 
 def parquet_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,6 @@ HEADER_PREFIX = "# DTG"
 FIELDS = ("dtg", "location", "name", "tx_dryb_10", "tn_dryb_10", "t_dryb_10")
 LINE_KEYS = ("archive", "member")
 
-# Member-header tables up to this many rows are broadcast to the line scan.
-MAX_BROADCAST_MEMBERS = 500_000
-
 _MONTH_FILE = r"^kis_tot_\d{6}$"
 
 
@@ -76,7 +73,7 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     plus the lengths of the words (with their trailing spaces) before it,
     and the first start is 0.
     """
-    rest = F.substring(F.col("line"), 3, 1 << 30)
+    rest = F.substring("line", F.lit(3), F.length("line"))
     words = F.regexp_extract_all(rest, F.lit(r"[^ ]+ *"), 0)
     starts = F.transform(
         words,
@@ -112,11 +109,12 @@ def layout_columns(layouts: DataFrame) -> DataFrame:
 
 def _field_span(name: str) -> Column:
     """Where a named field lies in lines under this header: ``(start,
-    length)`` with a 0-based start, or null when the header lacks it."""
+    length)`` with a 0-based start, or null when the header lacks it. The last
+    field has no length: it runs to the end of the line."""
     lowered = F.transform("names", lambda n: F.lower(n))
     idx = F.array_position(lowered, name).cast("int")  # 1-based, 0 when absent
     start = F.get(F.col("starts"), idx - 1)
-    length = F.coalesce(F.get(F.col("starts"), idx) - start, F.lit(1 << 30))
+    length = F.get(F.col("starts"), idx) - start
     return F.when(idx > 0, F.struct(start.alias("start"), length.alias("length")))
 
 
@@ -131,23 +129,14 @@ def _member_headers(lines: DataFrame, fields=FIELDS) -> DataFrame:
     )
 
 
-def join_member_table(data: DataFrame, per_member: DataFrame, max_broadcast: int, how: str = "inner") -> DataFrame:
-    """Join lines to a table of one row per member. The table is
-    checkpointed (so it is computed once) and counted; it is broadcast only
-    when it has at most ``max_broadcast`` rows, else joined by shuffle."""
-    small = per_member.checkpoint(eager=True)
-    side = F.broadcast(small) if small.count() <= max_broadcast else small
-    return data.join(side, list(LINE_KEYS), how)
-
-
-def data_lines(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_MEMBERS, fields=FIELDS) -> DataFrame:
+def data_lines(lines: DataFrame, fields=FIELDS) -> DataFrame:
     """Data lines with the header that governs each:
     ``archive, member, line_no, line, header`` where ``header`` is the
     struct ``(line_no, spans, names, starts)`` of the nearest header above.
     Lines before a member's first header, comments and blank lines are
     dropped."""
     data = lines.filter(is_data_like("line")).select(*LINE_KEYS, "line_no", "line")
-    joined = join_member_table(data, _member_headers(lines, fields), max_broadcast)
+    joined = data.join(_member_headers(lines, fields), list(LINE_KEYS))
     governing = F.filter("headers", lambda h: h["line_no"] < F.col("line_no"))
     return (
         joined.withColumn("header", F.get(governing, F.size(governing) - 1))
@@ -158,7 +147,7 @@ def data_lines(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_MEMBERS, fie
 
 def _field(name: str) -> Column:
     span = F.col("header.spans")[name]
-    text = F.btrim(F.col("line").substr(span["start"] + 1, span["length"]), F.lit(" \t"))
+    text = F.btrim(F.substring("line", span["start"] + 1, F.coalesce(span["length"], F.length("line"))), F.lit(" \t"))
     return F.when(span.isNotNull(), F.nullif(text, F.lit(""))).alias(name)
 
 
@@ -168,12 +157,12 @@ def slice_fields(governed: DataFrame, fields=FIELDS, keep=("archive", "member",
     return governed.select(*keep, *[_field(f) for f in fields])
 
 
-def scan(lines: DataFrame, fields=FIELDS, max_broadcast: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
+def scan(lines: DataFrame, fields=FIELDS) -> DataFrame:
     """Lines to named string fields: ``archive, member, line_no`` + fields."""
-    return slice_fields(data_lines(lines, max_broadcast, fields), fields)
+    return slice_fields(data_lines(lines, fields), fields)
 
 
-def headerless_members(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
+def headerless_members(lines: DataFrame) -> DataFrame:
     """Members with data-like lines that no header precedes: number of such
     lines, whether the member has a header at all, and the first one.
     One aggregate per member finds the first header; a second pass counts
@@ -182,7 +171,7 @@ def headerless_members(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_MEMB
         F.min(F.when(is_header("line"), F.col("line_no"))).alias("first_header")
     )
     data = lines.filter(is_data_like("line")).select(*LINE_KEYS, "line_no")
-    joined = join_member_table(data, first, max_broadcast)
+    joined = data.join(first, list(LINE_KEYS))
     orphan = F.col("first_header").isNull() | (F.col("line_no") < F.col("first_header"))
     return (
         joined.filter(orphan)
@@ -195,7 +184,7 @@ def headerless_members(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_MEMB
     )
 
 
-def layout_catalog(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
+def layout_catalog(lines: DataFrame) -> DataFrame:
     """Distinct layouts (``NAME:start`` pairs) with how many headers and
     members use each and how many data lines each governs."""
     def layout_text(names: Column, starts: Column) -> Column:
@@ -211,7 +200,7 @@ def layout_catalog(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_MEMBERS)
         F.count("*").alias("headers"),
         F.count_distinct(*LINE_KEYS).alias("members"),
     )
-    governed = data_lines(lines, max_broadcast).select(
+    governed = data_lines(lines).select(
         layout_text(F.col("header.names"), F.col("header.starts")).alias("layout")
     )
     counts = governed.groupBy("layout").agg(F.count("*").alias("data_lines"))

@@ -35,9 +35,10 @@ RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 def land_parquet(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing
     only the partitions it holds rows for. Rows are clustered by the
-    partition columns first, so each task writes few files."""
+    partition columns first, so each task writes few files; Spark splits
+    partitions that are much larger than others among several tasks."""
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -74,7 +75,7 @@ def land_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ("year", "m
     """UTF-8 CSV with a header line, one folder per partition value. Null and
     empty text are both written as an empty field; spaces, commas and quotes
     are kept exactly (quoted where needed)."""
-    writer = df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     for k, v in _CSV_WRITE.items():
         writer = writer.option(k, v)
     writer.partitionBy(*partition_by).csv(path)
@@ -95,42 +96,45 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return _csv_reader(spark).csv(path)
 
 
-def _first_line_batches(batches):
+def _header_batches(batches):
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        heads = []
-        for p in paths:
-            with open_path(p) as f:
-                heads.append(f.readline().decode("utf-8", errors="replace").rstrip("\r\n"))
-        yield pa.RecordBatch.from_pydict({"path": paths, "header": heads})
+        names = []
+        for path in batch.column("path").to_pylist():
+            with open_path(path) as f:
+                names.append(next(csv.reader(io.StringIO(f.readline().decode("utf-8", errors="replace"))), []))
+        yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(names, pa.list_(pa.string()))], ["file", "names"])
 
 
 def csv_headers(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """``path, header`` for every CSV file under ``path``; each executor reads
+    """``file, names`` for every CSV file under ``path``; each executor reads
     only the first line of its files."""
-    paths = (
+    files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", True).load(path).select("path")
+        .option("recursiveFileLookup", True).load(path).select("path", F.col("_metadata.file_path").alias("file"))
+    )
+    return files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        _header_batches, "file string, names array<string>"
     )
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("header", T.StringType())])
-    return paths.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_first_line_batches, schema)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Headed CSV files whose column order differs by file, bound by header
-    name: files are grouped by their header line, each group is read with
-    its own column order, and the groups are combined by name (a column a
-    group lacks is null). Only the distinct headers and the file list reach
-    the driver, never rows."""
-    groups = csv_headers(spark, path, glob).groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
-    parts = []
-    for g in groups:
-        names = next(csv.reader(io.StringIO(g["header"])))
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        parts.append(_csv_reader(spark).schema(schema).option("enforceSchema", True).csv(g["paths"]))
-    if not parts:
+    name; a column that a file lacks is null. All files are read at once by
+    position, and each row takes its file's names from a table of headers.
+    Only the distinct column names reach the driver."""
+    headers = csv_headers(spark, path, glob).checkpoint()
+    found = headers.select(F.posexplode("names").alias("position", "name"))
+    columns = found.groupBy("name").agg(F.min("position").alias("first")).orderBy("first", "name").collect()
+    if not columns:
         return spark.createDataFrame([], T.StructType([]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    width = headers.agg(F.max(F.size("names"))).first()[0]
+    cells = [f"cell_{i}" for i in range(width)]
+    rows = (
+        _csv_reader(spark).schema(", ".join(f"{cell} string" for cell in cells)).option("enforceSchema", True)
+        .option("pathGlobFilter", glob).option("recursiveFileLookup", True).csv(path)
+        .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"))
+    )
+    # array_position is 0 for a name that the file lacks, and place -1 is null.
+    return rows.join(headers, "file").select(*[
+        F.get("cells", F.array_position("names", F.lit(c["name"])).cast("int") - 1).alias(c["name"]) for c in columns
+    ])

@@ -18,13 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spells.sources.storage import fresh_dir
+
 
 def read_lines(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """``file, line_no, line`` for every line of the text files under ``path``.
 
-    The split table (one row per file split) and the lines are two readings
-    of the same files; file splits are planned deterministically from the
-    listing, so both readings assign the same ids.
+    The scan is written once to the shared folder, so the lines and the
+    table of splits always come from the same division of the files.
     """
     reader = spark.read.option("lineSep", "\n").option("wholetext", False)
     for k, v in options.items():
@@ -35,14 +36,16 @@ def read_lines(spark: SparkSession, path: str | list[str], **options) -> DataFra
         F.monotonically_increasing_id().alias("_id"),
         F.col("value"),
     )
+    scanned = fresh_dir(spark, "text-lines")
+    raw.write.parquet(scanned)
+    raw = spark.read.schema(raw.schema).parquet(scanned)
     splits = raw.groupBy("file", "block").agg(F.min("_id").alias("first_id"), F.count("*").alias("n"))
     before = F.sum("n").over(
         Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = splits.select("file", "block", "first_id", F.coalesce(before, F.lit(0)).alias("lines_before"))
     line = F.regexp_replace(F.make_valid_utf8(F.col("value")), "\r\\z", "")
-    # One row per file split: bounded by total bytes / split size.
-    return raw.join(F.broadcast(offsets), ["file", "block"]).select(
+    return raw.join(offsets, ["file", "block"]).select(
         "file",
         (F.col("lines_before") + F.col("_id") - F.col("first_id") + 1).cast("bigint").alias("line_no"),
         line.alias("line"),

@@ -108,7 +108,11 @@ def final_daily_extremes(
     """Append each station day once it is complete: the watermark trails the
     latest reading time by ``allowed_delay``; a day is emitted when the
     watermark passes its end, and readings later than that are dropped.
-    State is bounded by the delay, not by the history."""
+    State is bounded by the delay, not by the history.
+
+    Files must arrive in order of time: within one batch their order doesn't
+    matter, but a batch moves the watermark to its latest reading, and a later
+    batch loses what lies before it."""
     cleaned = readings.clean_readings(_raw_stream(spark, source, files_per_batch))
     # Event time built from the written wall-clock time, independent of the
     # session time zone (watermarks need a zoned timestamp).

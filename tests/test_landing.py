@@ -111,3 +111,43 @@ def test_report_from_landed_prunes_partitions(spark, sf01, scratch):
     assert "PartitionFilters" in plan
     assert df.columns == ["from_date", "to_date_inc", "duration_in_days", "number_of_tropical_days", "max_temperature"]
     assert os.path.basename(scratch)
+
+
+LINES = "archive string, member string, line_no long, line string"
+HEADER = "# DTG               LOCATION  TX_DRYB_10"
+
+
+def member(lines, month="200107"):
+    return [("net.tgz", f"kis_tot_{month}", i, line) for i, line in enumerate(lines, 1)]
+
+
+def test_a_member_that_gives_no_rows_replaces_its_earlier_ones(spark, scratch):
+    line = "2001-07-01 00:10:00 260_T_a   25.0"
+    both = member([HEADER, line]) + member([HEADER, line], "200108")
+    landing.land_members(spark.createDataFrame(both, LINES), scratch)
+    assert landing.read_landed_members(spark, scratch).count() == 2
+    landing.land_members(spark.createDataFrame(member([line]), LINES), scratch)
+    assert [row["month"] for row in landing.read_landed_members(spark, scratch).collect()] == [8]
+
+
+def test_refresh_covers_stations_that_left_a_member(spark, scratch):
+    old = [("net.tgz", "kis_tot_200107", 2001, 7, f"2001-07-{day:02d} 12:00:00", "260_T_a", None, "31.0", "20.0", None, None, None)
+           for day in range(1, 8)]
+    raw = spark.createDataFrame(old, RAW_SCHEMA)
+    stored = runs.all_station_episodes(readings.daily_extremes(readings.clean_readings(raw)))
+    assert stored.count() == 1
+    members = raw.select("archive", "src_file").distinct()
+    new = raw.limit(1).withColumn("location", F.lit("270_T_a"))
+    assert landing.refresh_episodes(spark, raw, stored, members, new, scratch).count() == 0
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, scratch):
+    noise = F.sha2(F.col("id").cast("string"), 512)
+    rows = spark.range(60_000).select(F.lit(2001).alias("year"), F.lit(7).alias("month"), noise.alias("text"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        land_parquet(rows.repartition(4), scratch, ("year", "month"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(spark.read.parquet(scratch).inputFiles()) > 1
