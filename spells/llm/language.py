@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spells.llm.sampling import draw
+
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 #: ASCII letters in lower case, bytes of other letters as they are, and a space for the rest.
@@ -114,14 +116,16 @@ def calibrate(model: LanguageModel, texts: list[bytes], wanted: np.ndarray, acce
 
 def fit(docs: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
         lang_col: str = "lang") -> LanguageModel:
-    """Train on at most ``sample_rows`` labelled texts, about as many of each
-    language. Texts without a letter and null languages teach nothing."""
+    """Train on about ``sample_rows`` labelled texts, as many of each language
+    where it has enough, and never on twice as many. Texts without a letter and
+    null languages teach nothing. The driver gets one count a language."""
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(HAS_LETTER))
-    shares = known.groupBy(lang_col).agg((1 / F.count("*")).alias("share"))
-    # Sampling without replacement, weighted by 1 / rows of the language.
-    draw = (F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 40)) + 1) / float(1 << 40)
-    sample = known.join(shares, lang_col).orderBy(-F.ln(draw) / F.col("share"), id_col).limit(sample_rows)
-    rows = sample.select(text_col, lang_col).collect()
+    counts = known.groupBy(lang_col).count().collect()
+    if not counts:
+        return train([], [])
+    shares = {row[0]: sample_rows / len(counts) / row["count"] for row in counts}
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col(lang_col)]
+    rows = known.filter(draw(id_col, text_col) < share).select(text_col, lang_col).limit(2 * sample_rows).collect()
     return train([row[0].encode() for row in rows], [row[1] for row in rows])
 
 

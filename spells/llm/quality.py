@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spells.llm.sampling import draw
+
 GOOD, JUNK, ABSTAIN = 1, 0, 2
 BUCKETS = 1 << 14
 #: Words of no particular shape that are added to each text, so that a few odd words don't condemn a short one.
@@ -163,9 +165,10 @@ def train(texts: list[bytes], beliefs: np.ndarray, passes: int = 10, rate: float
 
 
 def fit(docs: DataFrame, sample_rows: int = 5000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """Estimate the labellers over all documents and train the scorer on at
-    most ``sample_rows`` of them, drawn by hash. The vote patterns that reach
-    the driver are at most three to the power of the labellers."""
+    """Estimate the labellers over all documents and train the scorer on about
+    ``sample_rows`` of them, drawn by hash, and never on twice as many. The vote
+    patterns that reach the driver are at most three to the power of the
+    labellers."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,8 +181,9 @@ def fit(docs: DataFrame, sample_rows: int = 5000, id_col: str = "doc_id", text_c
     patterns = np.array([list(row["votes"]) for row in counted])
     beliefs, _ = estimate(patterns, np.array([row["count"] for row in counted]))
     known = {bytes(row["votes"]): belief for row, belief in zip(counted, beliefs)}
-    drawn = docs.filter(F.col(text_col).isNotNull()).select(text_col, F.xxhash64(id_col, text_col).alias("draw"))
-    texts = [row[0].encode() for row in drawn.orderBy("draw").limit(sample_rows).collect()]
+    share = sample_rows / sum(row["count"] for row in counted)
+    drawn = docs.filter(F.col(text_col).isNotNull() & (draw(id_col, text_col) < share))
+    texts = [row[0].encode() for row in drawn.select(text_col).limit(2 * sample_rows).collect()]
     return train(texts, np.array([known[bytes(votes(text))] for text in texts]))
 
 
