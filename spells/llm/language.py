@@ -23,6 +23,8 @@ from spells.llm.sampling import draw
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
+#: A language at least this probable is never rejected, whatever the calibration says.
+MOST_DOUBT = 0.4
 #: ASCII letters in lower case, bytes of other letters as they are, and a space for the rest.
 LETTERS = np.array([ord(chr(b).lower()) if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)],
                    dtype=np.uint8)
@@ -111,7 +113,7 @@ def calibrate(model: LanguageModel, texts: list[bytes], wanted: np.ndarray, acce
     found = softmax(scores / model.temperature)
     right = np.sort(found.max(axis=1)[found.argmax(axis=1) == wanted])
     if len(right):
-        model.least = float(min(0.5, right[int(len(right) * (1 - accepted))]))
+        model.least = float(min(MOST_DOUBT, right[int(len(right) * (1 - accepted))]))
 
 
 def fit(docs: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
