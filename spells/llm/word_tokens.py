@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ WORD_BPE = "word_bpe_49k.json"
 KNOWN_WORDS = 1_000_000
 #: New words that are encoded in one call.
 WORDS_A_CALL = 2_000
+#: Small Latin letters with at most one sign behind them, the most common words.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN = re.compile(f"([{LETTERS}]+)([.,]?)").fullmatch
 
 
 def default_tokenizer() -> str:
@@ -38,11 +42,45 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.by_word = self._ids("a b c") == self._ids("a") + self._ids("b\nc")
         self.lower_cases = self._ids("The CAT") == self._ids("the cat")
+        self.spelled = self._spelling() if self.by_word else {}
+        self.coded = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.signs = {sign: np.array(self._ids(sign), dtype="<u4").tobytes() for sign in ".,"}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _spelling(self) -> dict[int, str]:
+        """How the tokenizer writes each of ``LETTERS`` before it merges them;
+        empty if it doesn't treat a plain word as the sum of its letters."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normal is None or split is None:
+            return {}
+        spelled = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(normal.normalize_str(c))) for c in LETTERS}
+        words = ["summer", "größe", "élève", "señor", "þýðing", LETTERS]
+        plain = all(self._merged(word, spelled) == self._ids(word) for word in words)
+        return spelled if plain and self._ids("so, yes.") == [i for x in ("so", ",", "yes", ".") for i in self._ids(x)] else {}
+
+    def _merged(self, word: str, spelled: dict[int, str]) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.translate(spelled))]
+
     def _learn(self, words: list[str]) -> None:
+        """Encode new words, plain ones without the search for word borders."""
+        known, rest = self.known, []
+        for word in words:
+            found = PLAIN(word) if self.spelled else None
+            if not found:
+                rest.append(word)
+                continue
+            core, sign = found.groups()
+            ids = known.get(core)
+            if ids is None:
+                ids = known[core] = b"".join([self.coded[i] for i in self._merged(core, self.spelled)])
+            if sign:
+                known[word] = ids + self.signs[sign]
+        for i in range(0, len(rest), WORDS_A_CALL):
+            self._learn_any(rest[i : i + WORDS_A_CALL])
+
+    def _learn_any(self, words: list[str]) -> None:
         """Encode words joined by spaces and cut the ids where words start."""
         encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoding.ids, dtype="<u4")
@@ -68,9 +106,7 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [word for word in distinct if word not in self.known]
-        for i in range(0, len(new), WORDS_A_CALL):
-            self._learn(new[i : i + WORDS_A_CALL])
+        self._learn([word for word in distinct if word not in self.known])
         by_word = pa.array([self.known[word] for word in distinct], pa.large_binary())
         taken = by_word.take(coded.indices)
         _, offsets, data = taken.buffers()
