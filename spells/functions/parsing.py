@@ -29,11 +29,20 @@ def _separators_at(s: Column, positions: dict[int, str]) -> Column:
     return cond
 
 
-def iso_time_text(dtg: Column | str) -> Column:
+def _century(year: Column, base_year: int) -> Column:
+    """First two digits of a year written with its last two, which lies in the
+    hundred years from ``base_year``."""
+    first, rest = divmod(base_year, 100)
+    if rest == 0:
+        return F.lit(f"{first:02d}")
+    return F.when(year >= f"{rest:02d}", f"{first:02d}").otherwise(f"{first + 1:02d}")
+
+
+def iso_time_text(dtg: Column | str, base_year: int = 2000) -> Column:
     """The reading time rewritten as ``yyyy-MM-dd HH:mm:ss``, or null when the
     text matches none of the three styles, tried in this order:
-    ``yyyy-MM-dd HH:mm:ss``, ``yy-MM-dd HH:mm:ss`` (yy is 2000-2099) and
-    ``yyyyMMddHHmmss``. Each field has exactly its digits and the whole text
+    ``yyyy-MM-dd HH:mm:ss``, ``yy-MM-dd HH:mm:ss`` (a year from ``base_year``
+    to 99 years later) and ``yyyyMMddHHmmss``. Each field has exactly its digits and the whole text
     must match.
 
     Styles are told apart by length and fixed separator positions, and every
@@ -52,18 +61,18 @@ def iso_time_text(dtg: Column | str) -> Column:
     )
     iso = (
         F.when((n == 19) & _separators_at(s, {5: "-", 8: "-", 11: " ", 14: ":", 17: ":"}), s)
-        .when((n == 17) & _separators_at(s, {3: "-", 6: "-", 9: " ", 12: ":", 15: ":"}), F.concat(F.lit("20"), s))
+        .when((n == 17) & _separators_at(s, {3: "-", 6: "-", 9: " ", 12: ":", 15: ":"}), F.concat(_century(F.substring(s, 1, 2), base_year), s))
         .when(n == 14, compact_iso)
     )
     return F.when(numeric & (F.length(digits) == digit_count), iso)
 
 
-def parse_reading_time(dtg: Column | str) -> Column:
+def parse_reading_time(dtg: Column | str, base_year: int = 2000) -> Column:
     """Parse a reading time into ``timestamp_ntz``; null when no style matches,
     when a field is out of range (hour 24, minute or second 60) or when the
     date does not exist. The text is read as written, so no time zone ever
     shifts it."""
-    return iso_time_text(dtg).try_cast("timestamp_ntz")
+    return iso_time_text(dtg, base_year).try_cast("timestamp_ntz")
 
 
 def strip_white_space(text: Column | str) -> Column:

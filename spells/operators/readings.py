@@ -51,14 +51,16 @@ def clean_readings(
     tx: str = "tx_dryb_10",
     tn: str = "tn_dryb_10",
     keep: Iterable[str] = (),
+    base_year: int = 2000,
 ) -> DataFrame:
     """Typed readings: ``station, ts, date, tx, tn`` (plus ``keep`` columns).
+    Two-digit years lie in the hundred years from ``base_year``.
 
     Rows without a station or a parseable time are dropped; rows whose
     temperatures are missing stay. Repeated rows stay repeated.
     """
     codes = _station_set(stations)
-    ts = parse_reading_time(dtg)
+    ts = parse_reading_time(dtg, base_year)
     out = raw.select(
         *[F.col(k) for k in keep],
         station_code(location).alias("station"),
