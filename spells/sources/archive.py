@@ -12,6 +12,7 @@ parallelism grows with the number of archives.
 from __future__ import annotations
 
 import posixpath
+import re
 import tarfile
 from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
@@ -20,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spells.functions.months import MonthRange
+
 LINE_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
     T.StructField("member", T.StringType()),
@@ -69,8 +72,17 @@ def _decode(raw: bytes) -> str:
     return raw.decode("utf-8", errors="replace")
 
 
-def iter_archive_batches(path: str, batch_rows: int = _BATCH_ROWS) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of ``archive, member, line_no, line`` for one archive."""
+def is_member_between(member: str, first: str, last: str) -> bool:
+    """Whether a member is a monthly file from ``first`` to ``last`` (YYYYMM)."""
+    _, mark, code = member.rpartition("kis_tot_")
+    return bool(mark and re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", code.strip())) and first <= code.strip() <= last
+
+
+def iter_archive_batches(
+    path: str, batch_rows: int = _BATCH_ROWS, between: tuple[str, str] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of ``archive, member, line_no, line`` for one archive.
+    Members outside the months ``between`` are passed over undecoded."""
     archive = posixpath.basename(unquote(urlparse(path).path))
     cols: dict[str, list] = {"archive": [], "member": [], "line_no": [], "line": []}
 
@@ -82,7 +94,7 @@ def iter_archive_batches(path: str, batch_rows: int = _BATCH_ROWS) -> Iterator[p
 
     with open_path(path) as raw, tarfile.open(fileobj=raw, mode="r|gz") as tar:
         for info in tar:
-            if not info.isfile():
+            if not info.isfile() or (between and not is_member_between(info.name, *between)):
                 continue
             member = tar.extractfile(info)
             for n, line in enumerate(iter_member_lines(member), start=1):
@@ -96,12 +108,6 @@ def iter_archive_batches(path: str, batch_rows: int = _BATCH_ROWS) -> Iterator[p
         yield flush()
 
 
-def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path in batch.column("path").to_pylist():
-            yield from iter_archive_batches(path)
-
-
 def list_archives(spark: SparkSession, path: str, glob: str = "*.tgz") -> DataFrame:
     """Paths of archives under ``path`` (content is never read here)."""
     return (
@@ -113,10 +119,21 @@ def list_archives(spark: SparkSession, path: str, glob: str = "*.tgz") -> DataFr
     )
 
 
-def archive_lines(spark: SparkSession, path: str, glob: str = "*.tgz", tasks: int | None = None) -> DataFrame:
-    """One row per line of every member of the archives under ``path``:
-    ``archive, member, line_no, line``. Archives are spread round-robin over
+def archive_lines(
+    spark: SparkSession, path: str, glob: str = "*.tgz", tasks: int | None = None, months: MonthRange | None = None
+) -> DataFrame:
+    """One row per line of the archives under ``path``: ``archive, member,
+    line_no, line``. With ``months``, only monthly files in the range are
+    decoded; without it, every member is. Archives are spread round-robin over
     ``tasks`` tasks (default: the default parallelism)."""
-    paths = list_archives(spark, path, glob)
+    between = None
+    if months is not None:
+        between = tuple("%04d%02d" % end for end in (months.first or (0, 1), months.last or (9999, 12)))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive in batch.column("path").to_pylist():
+                yield from iter_archive_batches(archive, between=between)
+
     n = tasks or spark.sparkContext.defaultParallelism
-    return paths.repartition(n).mapInArrow(_read_archives, LINE_SCHEMA)
+    return list_archives(spark, path, glob).repartition(n).mapInArrow(read, LINE_SCHEMA)

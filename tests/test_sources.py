@@ -4,6 +4,7 @@ import io
 import os
 import tarfile
 
+from spells.functions.months import MonthRange
 from spells.sources import archive, text
 from spells.sources.storage import fresh_dir
 
@@ -33,6 +34,9 @@ def test_archive_lines(spark):
         ("net_2003.tgz", "kis_tot_200307", 3, "�bad"),
         ("net_2003.tgz", "notes.txt", 1, "free text\fwith a form feed"),
     ]
+    chosen = archive.archive_lines(spark, root, months=MonthRange.of("200307", "200307")).collect()
+    assert sorted(tuple(r) for r in chosen) == got[:3]
+    assert archive.archive_lines(spark, root, months=MonthRange.of("200308")).count() == 0
 
 
 def test_member_lines_number_across_splits(spark):
