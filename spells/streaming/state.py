@@ -65,7 +65,7 @@ def merge_days(spark: SparkSession, partial_days: DataFrame, days_path: str) ->
     """Merge partial daily extremes into the daily table and return the
     stations touched. The merged months are checkpointed before they
     overwrite the partitions they were read from."""
-    partial = partial_days.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+    partial = partial_days.withColumn("year", F.year("date")).withColumn("month", F.month("date")).checkpoint()
     touched_months = partial.select("year", "month").distinct()
     old = read_days(spark, days_path).join(F.broadcast(touched_months), ["year", "month"], "left_semi")
     merged = (
