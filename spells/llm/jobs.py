@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spells.llm import (
-    batches, byte_bpe, embedding_groups, fingerprints, language, licenses, packing, quality, sharding, simhash, token_files, word_tokens,
+    batches, byte_bpe, embedding_groups, fingerprints, infilling, language, licenses, packing, quality, resampling, sharding, simhash,
+    span_crc, token_files, warc, word_tokens,
 )
 from spells.llm.stored import stored
 from spells.sources.storage import fresh_dir, read_table
@@ -100,3 +101,27 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License names and notices in every document."""
     return licenses.summary(licenses.scan(read_table(spark, data_dir, "documents")))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC files, and list the records that are read back."""
+    path = fresh_dir(spark, "warc")
+    records = warc.read(warc.write(read_table(spark, data_dir, "pages"), path), path)
+    return records.select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents by likeness to the benchmark's texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a part of every document to its end, and put it back."""
+    rows = infilling.rearrange(read_table(spark, data_dir, "documents"))
+    return rows.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
