@@ -19,8 +19,10 @@ and ``dedup_days`` guarantee.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spells.functions.rules import COLDWAVE, HEATWAVE, Rule
@@ -147,23 +149,52 @@ def multi_rule_runs(days: DataFrame, rules: Sequence[Rule], keys: Sequence[str]
         F.max("extreme_value").alias("_hi"),
         F.min("extreme_value").alias("_lo"),
     )
-    pick = None
-    for r in rules:
-        side = F.col("_hi") if r.hottest_first else F.col("_lo")
-        pick = F.when(F.col("rule") == r.name, side) if pick is None else pick.when(F.col("rule") == r.name, side)
-    return runs.select("rule", *keys, *RUN_COLUMNS[:-1], pick.alias("extreme_temp"))
+    return runs.select("rule", *keys, *RUN_COLUMNS[:-1], _extreme_by_rule(rules).alias("extreme_temp"))
+
+
+def _extreme_by_rule(rules: Sequence[Rule]) -> Column:
+    """The highest value ``_hi`` for rules about heat, the lowest ``_lo`` for the others."""
+    hot = F.col("rule").isin([r.name for r in rules if r.hottest_first])
+    return F.when(hot, F.col("_hi")).otherwise(F.col("_lo"))
+
+
+def meets_criteria(rules: Sequence[Rule]) -> Column:
+    """Whether a run is long and severe enough for its own rule."""
+    return reduce(or_, (
+        (F.col("rule") == r.name) & (F.col("duration") >= r.min_days) & (F.col("special_days") >= r.min_special) for r in rules
+    ))
 
 
 def multi_rule_episodes(
     days: DataFrame, rules: Sequence[Rule] = (HEATWAVE, COLDWAVE), keys: Sequence[str] = ("station",)
 ) -> DataFrame:
     """Episodes of every rule in one job, each rule with its own criteria."""
-    runs = multi_rule_runs(days, rules, keys)
-    cond = None
-    for r in rules:
-        c = (F.col("rule") == r.name) & (F.col("duration") >= r.min_days) & (F.col("special_days") >= r.min_special)
-        cond = c if cond is None else cond | c
-    return runs.filter(cond)
+    return multi_rule_runs(days, rules, keys).filter(meets_criteria(rules))
+
+
+def month_runs(days: DataFrame, rules: Sequence[Rule] = (HEATWAVE, COLDWAVE)) -> DataFrame:
+    """Runs cut at month ends: ``rule, station, year, month`` and the run
+    columns. A month's rows depend on its own days alone, and
+    :func:`joined_runs` puts the parts together again."""
+    months = days.withColumns({"year": F.year("date"), "month": F.month("date")})
+    return multi_rule_runs(months, rules, ("station", "year", "month"))
+
+
+def joined_runs(parts: DataFrame, rules: Sequence[Rule] = (HEATWAVE, COLDWAVE)) -> DataFrame:
+    """Whole runs from those of :func:`month_runs`. Only parts that touch a
+    month's first or last day can go on in another month, so only they are
+    sorted; lengths and special days add up, and the extreme is that of all parts."""
+    columns = ["rule", "station", *RUN_COLUMNS]
+    at_edge = (F.dayofmonth("from_date") == 1) | (F.col("to_date") == F.last_day("to_date"))
+    order = Window.partitionBy("rule", "station").orderBy("from_date")
+    goes_on = F.coalesce(F.date_add(F.lag("to_date").over(order), 1) == F.col("from_date"), F.lit(False))
+    open_parts = parts.filter(at_edge).select("*", (~goes_on).cast("int").alias("begins"))
+    joined = open_parts.withColumn("run", F.sum("begins").over(order)).groupBy("rule", "station", "run").agg(
+        F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"), F.sum("duration").alias("duration"),
+        F.sum("special_days").alias("special_days"), F.max("extreme_temp").alias("_hi"), F.min("extreme_temp").alias("_lo"),
+    )
+    joined = joined.withColumn("extreme_temp", _extreme_by_rule(rules))
+    return parts.filter(~at_edge).select(*columns).unionByName(joined.select(*columns))
 
 
 def all_station_episodes(days: DataFrame, rules: Iterable[Rule] = (HEATWAVE, COLDWAVE)) -> DataFrame:

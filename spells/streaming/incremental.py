@@ -1,39 +1,25 @@
 """Month-by-month detection with saved state and progress.
 
-File months are processed in ascending order. Each step sees only the rows
-of its month's files and the state kept by earlier steps (the daily table
-and the episode table of ``state``), and records the month as finished in a
-progress table. A run that stops resumes after the last finished month;
-the episodes after the last month equal detection over the whole history,
-because every step merges its days (late corrections included) and
-recomputes the episodes of the stations it touched from their full series.
+File months are processed in ascending order. Each step sees only the rows of
+its month's files and the calendar months that they touch in the saved state.
+The record that switches to a step's results also marks its month as finished,
+so a run that stops resumes after the last finished month and loses no day. The
+episodes after the last month equal detection over the whole history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from spells.sources.storage import fresh_dir, path_exists, read_table
+from spells.functions.parsing import month_code
+from spells.sources.storage import fresh_dir, read_table
 from spells.streaming import state
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("finished_at", T.TimestampNTZType()),
-])
 
-
-def finished_months(spark: SparkSession, progress_path: str) -> DataFrame:
-    if not path_exists(spark, progress_path):
-        return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-
-
-def last_finished(spark: SparkSession, progress_path: str) -> tuple[int, int] | None:
-    row = finished_months(spark, progress_path).agg(F.max(F.struct("year", "month")).alias("m")).first()
-    return (row["m"]["year"], row["m"]["month"]) if row and row["m"] else None
+def finished_months(spark: SparkSession, work_dir: str) -> DataFrame:
+    """File months (``label``, YYYYMM) whose results the state holds."""
+    return state.read_commits(spark, work_dir).filter("label is not null").select("label").distinct()
 
 
 def run_months(
@@ -44,19 +30,12 @@ def run_months(
     many months (a deliberate stop, as a lost driver would cause).
 
     Only the list of file months (a few hundred values) reaches the driver."""
-    days_path, episodes_path, progress_path = (f"{work_dir}/{n}" for n in ("days", "episodes", "progress"))
-    done = last_finished(spark, progress_path)
-    months = [(r["year"], r["month"]) for r in raw.select("year", "month").distinct().orderBy("year", "month").collect()]
-    todo = [m for m in months if done is None or m > done]
-    for i, (year, month) in enumerate(todo):
-        if stop_after is not None and i >= stop_after:
-            break
+    done = finished_months(spark, work_dir).agg(F.max("label")).first()[0] or ""
+    months = raw.select(month_code("year", "month").alias("label"), "year", "month").distinct().orderBy("label").collect()
+    for label, year, month in [row for row in months if row["label"] > done][:stop_after]:
         batch = raw.filter((F.col("year") == year) & (F.col("month") == month))
-        state.apply_raw_batch(spark, batch, days_path, episodes_path)
-        spark.createDataFrame([(year, month)], "year int, month int").withColumn(
-            "finished_at", F.localtimestamp()
-        ).write.mode("append").parquet(progress_path)
-    return state.read_episodes(spark, episodes_path)
+        state.apply_raw_batch(spark, batch, work_dir, label=label)
+    return state.read_episodes(spark, work_dir)
 
 
 def monthly_incremental_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,13 @@ query runs continuously.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spells.functions.rules import PRESETS, Rule
 from spells.operators import readings
 from spells.plans.landing import land_members
 from spells.sources.archive import LINE_SCHEMA
@@ -41,30 +44,16 @@ def _run(writer, available_now: bool) -> None:
             raise query.exception()
 
 
-def maintain_daily_extremes(
-    spark: SparkSession, source: str, days_path: str, checkpoint: str,
-    files_per_batch: int = 8, available_now: bool = True,
-) -> None:
-    """Keep the daily table current from a stream of landed raw files; late
-    rows update the day of their own time, however late they arrive."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        state.apply_raw_batch(batch.sparkSession, batch, days_path, None)
-
-    writer = _raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint
-    )
-    _run(writer, available_now)
-
-
 def maintain_episodes(
-    spark: SparkSession, source: str, days_path: str, episodes_path: str, checkpoint: str,
+    spark: SparkSession, source: str, state_path: str, checkpoint: str, rules: Sequence[Rule] = PRESETS,
     files_per_batch: int = 8, available_now: bool = True,
 ) -> None:
-    """Keep heatwaves and coldwaves of all stations current from a stream of
-    landed raw files: each batch merges its days and recomputes the affected
-    stations' episodes, replacing the ones that grew or changed."""
+    """Keep daily extremes and episodes of all stations current from a stream of
+    landed raw files. Late rows update the day of their own time, however late
+    they arrive. Read the results with ``state.read_days`` and
+    ``state.read_episodes``; without ``rules``, only days are kept."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        state.apply_raw_batch(batch.sparkSession, batch, days_path, episodes_path)
+        state.apply_raw_batch(batch.sparkSession, batch, state_path, rules)
 
     writer = _raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint

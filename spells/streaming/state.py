@@ -1,104 +1,110 @@
-"""Incremental state for detection: a daily table and an episode table kept
-current as batches of raw rows arrive (stream micro-batches or file months).
-
-The state lives in storage, not in a streaming state store, so it is as
-large as the daily series allows and survives restarts:
-
-* the daily table is partitioned by the day's year and month; a batch merges
-  its partial daily extremes into only the months it touches (a late
-  correction touches its own, earlier month);
-* the episode table is partitioned by a hash bucket of the station; after a
-  batch, episodes of the affected buckets are recomputed from those
-  stations' whole daily history, so runs crossing batch edges are joined and
-  episodes that grow are replaced, not repeated.
-
-Merging with max and min is idempotent, so replaying a batch after a failure
-changes nothing.
+"""Lasting state for detection: daily extremes and runs, kept current as
+batches of raw rows arrive (stream micro-batches or file months).
+
+Both tables lie in storage, in one part for each calendar month. A batch merges
+its partial daily extremes into the months that it touches, late corrections
+included, and summarises the runs of those months again. Other months are
+neither read nor written, whatever the length of the history. Runs that go on
+over a month's end are joined when episodes are read.
+
+A batch writes new versions of its months beside the old ones and then switches
+to them with one record in ``commits``. A run that stops before that record
+leaves the state as it was, and its batch is simply applied again; merging with
+max and min makes a repeated batch harmless. Replaced versions stay in storage
+until someone removes them. One writer at a time may change a state.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spells.functions.rules import PRESETS
+from spells.functions.rules import PRESETS, Rule
 from spells.operators import readings, report, runs
-from spells.sources.landing import land_parquet, read_landed
+from spells.sources.landing import land_parquet
 from spells.sources.storage import path_exists
 
+MONTH_PARTS = [T.StructField("version", T.StringType()), T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
+
 DAY_SCHEMA = T.StructType([
     T.StructField("station", T.StringType()),
     T.StructField("date", T.DateType()),
     T.StructField("daily_max", T.DoubleType()),
     T.StructField("daily_min", T.DoubleType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
+    *MONTH_PARTS,
 ])
 
-EPISODE_STATE_SCHEMA = T.StructType(report.EPISODE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+RUN_SCHEMA = T.StructType([*report.EPISODE_SCHEMA.fields, *MONTH_PARTS])
+
+COMMIT_SCHEMA = T.StructType([*MONTH_PARTS, T.StructField("label", T.StringType())])
+
+
+def read_commits(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each month that a batch has replaced, with the new version
+    and the batch's label; a batch without any day has one row without a month."""
+    if not path_exists(spark, f"{path}/commits"):
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
+
 
-STATION_BUCKETS = 64
+def _commit(spark: SparkSession, path: str, version: str, months: Sequence[tuple[int, int]], label: str | None) -> None:
+    """Switch to a version. The record is a single file, which appears whole or not at all."""
+    rows = [(version, year, month, label) for year, month in months or [(None, None)]]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def bucket_of(station: str = "station", buckets: int = STATION_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(station)), F.lit(buckets)).cast("int")
+def _read(
+    spark: SparkSession, path: str, table: str, schema: T.StructType, months: Sequence[tuple[int, int]] | None = None
+) -> DataFrame:
+    """Current rows of a table, of all or the given months. The driver gets one
+    row a month, and only the folders of current versions are opened."""
+    current = read_commits(spark, path).filter("month is not null").groupBy("year", "month").agg(F.max("version").alias("version"))
+    folders = [
+        f"{path}/{table}/version={r['version']}/year={r['year']}/month={r['month']}" for r in current.collect()
+        if months is None or (r["year"], r["month"]) in months
+    ]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{path}/{table}").parquet(*folders).filter("station is not null")
 
 
 def read_days(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], DAY_SCHEMA)
-    return read_landed(spark, path, DAY_SCHEMA)
-
-
-def read_episodes(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], report.EPISODE_SCHEMA)
-    return (
-        read_landed(spark, path, EPISODE_STATE_SCHEMA)
-        .filter(F.col("station").isNotNull())
-        .select(*report.EPISODE_SCHEMA.fieldNames())
-    )
-
-
-def merge_days(spark: SparkSession, partial_days: DataFrame, days_path: str) -> DataFrame:
-    """Merge partial daily extremes into the daily table and return the
-    stations touched. The merged months are checkpointed before they
-    overwrite the partitions they were read from."""
-    partial = partial_days.withColumn("year", F.year("date")).withColumn("month", F.month("date")).checkpoint()
-    touched_months = partial.select("year", "month").distinct()
-    old = read_days(spark, days_path).join(F.broadcast(touched_months), ["year", "month"], "left_semi")
-    merged = (
-        old.unionByName(partial.select(*DAY_SCHEMA.fieldNames()))
-        .groupBy("station", "date", "year", "month")
-        .agg(F.max("daily_max").alias("daily_max"), F.min("daily_min").alias("daily_min"))
-        .select(*DAY_SCHEMA.fieldNames())
-        .checkpoint(eager=True)
-    )
-    land_parquet(merged, days_path, ("year", "month"))
-    return partial.select("station").distinct()
-
-
-def refresh_episodes(spark: SparkSession, stations: DataFrame, days_path: str, episodes_path: str) -> None:
-    """Recompute the episodes of every bucket holding one of ``stations``.
-
-    Each affected bucket also gets one marker row (null station), so a bucket
-    whose stations no longer have any episode is still overwritten; readers
-    skip the markers."""
-    buckets = stations.select(bucket_of().alias("bucket")).distinct()
-    days = read_days(spark, days_path).withColumn("bucket", bucket_of())
-    days = days.join(F.broadcast(buckets), "bucket", "left_semi").select(*readings.DAY_COLUMNS)
-    fresh = runs.all_station_episodes(days, PRESETS).withColumn("bucket", bucket_of())
-    markers = buckets.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in report.EPISODE_SCHEMA.fields], "bucket"
-    )
-    land_parquet(fresh.unionByName(markers), episodes_path, ("bucket",))
-
-
-def apply_raw_batch(spark: SparkSession, raw_batch: DataFrame, days_path: str, episodes_path: str | None) -> None:
-    """One incremental step: clean the raw rows, merge their daily extremes
-    into the daily table, and refresh the affected stations' episodes."""
-    partial = readings.daily_extremes(readings.clean_readings(raw_batch))
-    stations = merge_days(spark, partial, days_path)
-    if episodes_path is not None:
-        refresh_episodes(spark, stations, days_path, episodes_path)
+    return _read(spark, path, "days", DAY_SCHEMA).select(*readings.DAY_COLUMNS)
+
+
+def read_episodes(spark: SparkSession, path: str, rules: Sequence[Rule] = PRESETS) -> DataFrame:
+    """Episodes of all stations, joined from the runs of single months."""
+    found = runs.joined_runs(_read(spark, path, "runs", RUN_SCHEMA), rules).filter(runs.meets_criteria(rules))
+    return found.select(*report.EPISODE_SCHEMA.fieldNames())
+
+
+def apply_raw_batch(
+    spark: SparkSession, raw_batch: DataFrame, path: str, rules: Sequence[Rule] = PRESETS, label: str | None = None
+) -> None:
+    """One step: clean the raw rows, merge their daily extremes into the months
+    they touch, find these months' runs, and switch to the new versions.
+    Without ``rules``, only days are kept."""
+    number = read_commits(spark, path).agg(F.max(F.split_part("version", F.lit("-"), F.lit(1)).cast("int"))).first()[0] or 0
+    version = f"{number + 1:08d}-{uuid.uuid4().hex[:8]}"
+    incoming = f"{path}/incoming/{version}"
+    readings.daily_extremes(readings.clean_readings(raw_batch)).write.parquet(incoming)
+    month_parts = {"year": F.year("date"), "month": F.month("date")}
+    partial = spark.read.parquet(incoming).withColumns(month_parts)
+    months = [tuple(row) for row in partial.select("year", "month").distinct().collect()]
+    if months:
+        known = _read(spark, path, "days", DAY_SCHEMA, months).drop("version")
+        merged = known.unionByName(partial).groupBy("station", "date", "year", "month").agg(
+            F.max("daily_max").alias("daily_max"), F.min("daily_min").alias("daily_min")
+        )
+        days_path = f"{path}/days/version={version}"
+        land_parquet(merged, days_path, ("year", "month"))
+        if rules:
+            found = runs.month_runs(spark.read.parquet(days_path).select(*readings.DAY_COLUMNS), rules)
+            # A row without a station makes a folder for months without any run.
+            marks = spark.createDataFrame(months, "year int, month int")
+            land_parquet(found.unionByName(marks, allowMissingColumns=True), f"{path}/runs/version={version}", ("year", "month"))
+    _commit(spark, path, version, months, label)
