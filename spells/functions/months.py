@@ -84,3 +84,14 @@ class MonthRange:
         if self.last:
             cond = cond & (code <= F.lit("%04d%02d" % self.last))
         return cond
+
+    def name_predicate(self, name: str, prefix: str) -> Column:
+        """Filter on names made of ``prefix`` and a month. It compares the name
+        itself with both ends, so Parquet skips row groups by it."""
+        cond = F.lit(True)
+        if self.first:
+            cond = cond & (F.col(name) >= prefix + "%04d%02d" % self.first)
+        if self.last:
+            # White space may follow the month; it sorts before this sign.
+            cond = cond & (F.col(name) <= prefix + "%04d%02d~" % self.last)
+        return cond

@@ -28,8 +28,7 @@ def lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chosen_lines(lines: DataFrame, months: MonthRange = MonthRange()) -> DataFrame:
     """Lines of monthly members whose month is in the range, with ``month``."""
-    code = fw.member_month("member")
-    return lines.withColumn("month", code).filter(code.isNotNull() & months.code_predicate(code))
+    return lines.filter(fw.is_month_in(months)).withColumn("month", fw.member_month("member"))
 
 
 def month_sliced(lines: DataFrame, months: MonthRange = MonthRange(), stations=None) -> DataFrame:

@@ -34,8 +34,9 @@ LOAD_LOG_SCHEMA = T.StructType([
 
 
 def monthly_members(lines: DataFrame, months: MonthRange = MonthRange()) -> DataFrame:
-    """Lines of members named exactly ``kis_tot_YYYYMM`` with a month in the range."""
-    return lines.filter(fw.is_exact_month_file("member") & months.code_predicate(F.substring("member", 9, 6)))
+    """Lines of members named exactly ``kis_tot_YYYYMM`` with a month in the
+    range. The range of names lets Parquet skip the lines of other members."""
+    return lines.filter(fw.is_exact_month_file("member") & months.name_predicate("member", fw.MONTH_FILE_PREFIX))
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spells.functions.months import MonthRange
-from spells.functions.rules import rule_by_name
+from spells.functions.rules import COLDWAVE, HEATWAVE, Rule
 from spells.operators import landing_log, quality, readings, report, runs
 from spells.plans.archive import lines_table
 from spells.sources import fixed_width as fw
-from spells.sources.landing import RAW_SCHEMA, land_csv, land_parquet, read_landed, read_months
+from spells.sources.landing import RAW_SCHEMA, land_by_station, land_csv, land_parquet, read_landed, read_months
 from spells.sources.storage import fresh_dir, path_exists, read_table
 
 LANDED_SCHEMA = T.StructType([
@@ -183,6 +183,20 @@ def land_clean_readings(raw: DataFrame, path: str) -> None:
     land_parquet(r, path, ("year", "month"))
 
 
+def land_station_readings(raw: DataFrame, path: str) -> None:
+    """The store that reports on single stations read: typed readings of all
+    stations, partitioned by the month of their file and sorted by station.
+    Landing the rows of new or changed file months replaces only these."""
+    land_by_station(readings.clean_readings(raw, keep=("year", "month")), path, ("year", "month"), ("ts",))
+
+
+def station_report(store: DataFrame, rule: Rule, station: str, months: MonthRange = MonthRange()) -> DataFrame:
+    """One station's report from the store of :func:`land_station_readings`.
+    Only the folders of the chosen months and the station's part of their files are read."""
+    chosen = store.filter(months.predicate() & (F.col("station") == station))
+    return report.episode_report(runs.episodes(readings.daily_extremes(chosen), rule), rule)
+
+
 def land_quarantine(raw: DataFrame, quarantine_path: str, clean_path: str) -> None:
     """Split raw rows: rows with reasons go to the quarantine table; rows
     with a station and a time go on to the clean readings."""
@@ -264,28 +278,27 @@ def raw_reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatwave_report_from_landed(
     spark: SparkSession, data_dir: str, station: str = "04170_T_a", first: str | None = None, last: str | None = None,
-    landed: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    return _report_from_landed(spark, data_dir, "heatwave", station, first, last, landed)
+    return _report_from_landed(spark, data_dir, HEATWAVE, station, MonthRange.of(first, last), store)
 
 
 def coldwave_report_from_landed(
     spark: SparkSession, data_dir: str, station: str = "04170_T_a", first: str | None = None, last: str | None = None,
-    landed: str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    return _report_from_landed(spark, data_dir, COLDWAVE, station, MonthRange.of(first, last), store)
+
+
+def _report_from_landed(
+    spark: SparkSession, data_dir: str, rule: Rule, station: str, months: MonthRange, store: str | None
 ) -> DataFrame:
-    return _report_from_landed(spark, data_dir, "coldwave", station, first, last, landed)
-
-
-def _report_from_landed(spark, data_dir, rule_name, station, first, last, landed) -> DataFrame:
-    """The whole job on landed raw rows: months are chosen by file month on
-    the ``year``/``month`` columns (partition pruning on a landed folder,
-    row-group pruning on a single file)."""
-    months = MonthRange.of(first, last)
-    rule = rule_by_name(rule_name)
-    source = read_landed(spark, landed, RAW_SCHEMA) if landed else raw(spark, data_dir)
-    chosen = source.filter(months.predicate())
-    days = readings.daily_extremes(readings.clean_readings(chosen, [station]))
-    return report.episode_report(runs.episodes(days, rule), rule)
+    """The whole job on landed raw rows, by way of the readings sorted by
+    station in ``store``. Without a store, one is made of the chosen months first."""
+    if store is None:
+        store = fresh_dir(spark, "station_readings")
+        land_station_readings(raw(spark, data_dir).filter(months.predicate()), store)
+    return station_report(read_landed(spark, store, READINGS_SCHEMA), rule, station, months)
 
 
 def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ HEADER_PREFIX = "# DTG"
 FIELDS = ("dtg", "location", "name", "tx_dryb_10", "tn_dryb_10", "t_dryb_10")
 LINE_KEYS = ("archive", "member")
 
+MONTH_FILE_PREFIX = "kis_tot_"
 _MONTH_FILE = r"^kis_tot_\d{6}$"
 
 
@@ -49,15 +50,25 @@ def member_month(member: Column | str = "member") -> Column:
     return F.when(c.contains("kis_tot_"), F.btrim(F.substring_index(c, "kis_tot_", -1), F.lit(WHITE_SPACE)))
 
 
+def is_month_in(months: MonthRange, member: str = "member") -> Column:
+    """Whether a member is a monthly file with a month in the range.
+
+    Members whose names begin with a month outside the range are passed over by
+    their names alone, which lets Parquet skip their lines; other spellings
+    take the closer test."""
+    code, name = member_month(member), F.col(member)
+    found = code.isNotNull() & months.code_predicate(code)
+    if months == MonthRange():
+        return found
+    other_spelling = (name < MONTH_FILE_PREFIX + "0") | (name >= MONTH_FILE_PREFIX + ":")
+    return found & (months.name_predicate(member, MONTH_FILE_PREFIX) | other_spelling)
+
+
 def select_month_members(lines: DataFrame, months: MonthRange = MonthRange()) -> DataFrame:
     """Distinct (archive, member, month) of monthly observation members whose
     month lies in the range; notes and renamed copies are skipped."""
-    code = member_month("member")
-    return (
-        lines.select("archive", "member").distinct()
-        .withColumn("month", code)
-        .filter(F.col("month").isNotNull() & months.code_predicate(F.col("month")))
-    )
+    members = lines.filter(is_month_in(months)).select("archive", "member").distinct()
+    return members.withColumn("month", member_month("member"))
 
 
 def is_exact_month_file(member: Column | str = "member") -> Column:

@@ -46,6 +46,27 @@ def land_parquet(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     )
 
 
+def land_by_station(df: DataFrame, path: str, partition_by: Sequence[str], order: Sequence[str], rows_skipped: int = 100_000) -> None:
+    """Write ``df`` like :func:`land_parquet`, for readers that want single
+    stations. Inside a partition, rows are sorted by station and ``order`` over
+    all files, so a station's rows lie together and the others are skipped by
+    the files' statistics and a Bloom filter. Spark skips about ``rows_skipped``
+    rows at once. A station with very many rows spreads over several files."""
+    keys = [*partition_by, "station", *order]
+    (
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("parquet.block.row.count.limit", rows_skipped)
+        # Parquet leaves the Bloom filter out where a dictionary holds all values.
+        .option("parquet.enable.dictionary#station", False)
+        .option("parquet.bloom.filter.enabled#station", True)
+        .option("parquet.bloom.filter.expected.ndv#station", rows_skipped // 100)
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a landed folder with a fixed schema (partition columns included),
     so types never depend on folder-name inference."""

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import DAY_SCHEMA, d, days
+from spells.functions.months import MonthRange
 from spells.functions.parsing import parse_reading_time
 from spells.operators import events, runs
-from spells.plans import history
+from spells.plans import archive, history
+from spells.sources import fixed_width as fw
 
 HEADER = "# DTG              LOCATION  TX_DRYB_10 TN_DRYB_10"
 LINE_SCHEMA = "network string, delivery int, member string, line_no long, line string"
@@ -43,6 +45,24 @@ def test_latest_delivery_counts_whole(spark):
     assert found == {(d("1960-07-01"), 20.0), (d("1960-07-03"), 28.0)}
 
 
+def test_members_outside_the_months_are_skipped_by_name(spark, sf01, capsys):
+    """Both ends of the range reach the Parquet scan, for each table of lines."""
+    for job in (history.historic_archive_episodes, archive.month_file_select, archive.heatwave_report_from_archive):
+        job(spark, sf01, first="201203", last="201206").explain("formatted")
+        scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+        assert scans and all("GreaterThanOrEqual(member,kis_tot_201203)" in scan and "LessThanOrEqual(member,kis_tot_201206~)" in scan for scan in scans)
+
+
+def test_member_names_in_a_range(spark):
+    names = ["kis_tot_200302", "kis_tot_200303", "kis_tot_200305 ", "kis_tot_ 200304", "a/kis_tot_200304", "kis_tot_200306",
+             "kis_tot_200304.txt", "a/kis_tot_200307", "notes", None]
+    lines = spark.createDataFrame([("a", name) for name in names], "archive string, member string")
+    found = fw.select_month_members(lines, MonthRange.of("200303", "200305"))
+    assert {r["member"]: r["month"] for r in found.collect()} == {
+        "kis_tot_200303": "200303", "kis_tot_200305 ": "200305", "kis_tot_ 200304": "200304", "a/kis_tot_200304": "200304"}
+    assert fw.select_month_members(lines).count() == 7
+
+
 def test_deliveries_replace_changed_members_and_repeat_without_effect(spark, tmp_path):
     first = [HEADER, reading("60-07-01", 30), reading("60-07-02", 31)]
     lines = spark.createDataFrame(

@@ -1,15 +1,15 @@
 """Landing round trips, partition replacement and pruning, incremental loads
 and episode refresh."""
 
-import os
-
 import oracle
+import pytest
 from pyspark.sql import functions as F
 
 from spells.functions.months import MonthRange
-from spells.operators import readings, runs
+from spells.functions.rules import COLDWAVE, HEATWAVE
+from spells.operators import readings, report, runs
 from spells.plans import landing
-from spells.sources.landing import RAW_SCHEMA, land_parquet, read_landed, read_months
+from spells.sources.landing import RAW_SCHEMA, land_by_station, land_parquet, read_landed, read_months
 from spells.sources.storage import read_table
 
 
@@ -97,20 +97,47 @@ def test_exports_round_trip(spark, sf001):
 
 
 def test_reversed_range_is_rejected(spark, sf001):
-    import pytest
-
     with pytest.raises(ValueError):
         landing.heatwave_report_from_landed(spark, sf001, first="201205", last="201201")
 
 
-def test_report_from_landed_prunes_partitions(spark, sf01, scratch):
-    raw = read_table(spark, sf01, "obs_raw")
-    land_parquet(raw, scratch, ("year", "month"))
-    df = landing.heatwave_report_from_landed(spark, sf01, first="201201", last="201212", landed=scratch)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_reads_one_stations_part_of_the_chosen_months(spark, sf01, scratch):
+    landing.land_station_readings(read_table(spark, sf01, "obs_raw"), scratch)
+    df = landing.heatwave_report_from_landed(spark, sf01, first="201201", last="201212", store=scratch)
+    plan = plan_of(df)
+    assert "EqualTo(station,04170_T_a)" in plan.split("PushedFilters")[1]
+    assert "year" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
     assert df.columns == ["from_date", "to_date_inc", "duration_in_days", "number_of_tropical_days", "max_temperature"]
-    assert os.path.basename(scratch)
+
+
+@pytest.mark.parametrize("station, first, last", [("04170_T_a", None, None), ("04170_T_a", "201203", "201207"), ("none", None, None)])
+def test_reports_from_the_store_equal_reports_from_raw_rows(spark, sf01, station, first, last):
+    raw = read_table(spark, sf01, "obs_raw").filter(MonthRange.of(first, last).predicate())
+    days = readings.daily_extremes(readings.clean_readings(raw, [station]))
+    for rule, job in ((HEATWAVE, landing.heatwave_report_from_landed), (COLDWAVE, landing.coldwave_report_from_landed)):
+        found = job(spark, sf01, station, first, last).collect()
+        assert found == report.episode_report(runs.episodes(days, rule), rule).collect()
+
+
+def test_station_store_can_be_skipped_through(spark, scratch, tmp_path):
+    """Made-up rows: each row group holds few stations, and has a Bloom filter on them."""
+    rows = spark.range(40_000).selectExpr("2012 as year", "7 as month", "concat('S', id % 400) as station", "id as ts")
+    land_by_station(rows, str(tmp_path), ("year", "month"), ("ts",), rows_skipped=1000)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    groups = []
+    for file in tmp_path.glob("year=2012/month=7/*.parquet"):
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(str(file)), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        for block in reader.getFooter().getBlocks():
+            column = next(c for c in block.getColumns() if c.getPath().toDotString() == "station")
+            assert column.getBloomFilterOffset() > 0
+            groups.append((column.getStatistics().minAsString(), column.getStatistics().maxAsString()))
+        reader.close()
+    assert len(groups) >= 40 and sum(low <= "S17" <= high for low, high in groups) <= 2
 
 
 LINES = "archive string, member string, line_no long, line string"
