@@ -3,9 +3,11 @@ events, and how the episode table changes as files arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,62 +59,76 @@ def regional_events(days: DataFrame, rules: Sequence[Rule] = PRESETS, share: flo
 def day_versions(readings: DataFrame) -> DataFrame:
     """Each station day as known after each file month that changed it:
     ``station, date, daily_max, daily_min``, ``since`` (that month) and
-    ``until`` (the month of the next version, or null). ``readings`` carry the
+    ``is_first``, whether the day was unknown before. ``readings`` carry the
     ``file_month`` that brought them."""
     monthly = readings.groupBy("station", "date", "file_month").agg(F.max("tx").alias("tx"), F.min("tn").alias("tn"))
     order = Window.partitionBy("station", "date").orderBy("file_month")
     known = monthly.select(
         "station", "date", F.col("file_month").alias("since"),
         F.max("tx").over(order).alias("daily_max"), F.min("tn").over(order).alias("daily_min"),
+        F.row_number().over(order).alias("version"),
     )
     order = Window.partitionBy("station", "date").orderBy("since")
     value = F.struct("daily_max", "daily_min")
-    changed = known.withColumn("same", value.eqNullSafe(F.lag(value).over(order))).filter("not same").drop("same")
-    return changed.withColumn("until", F.lead("since").over(order))
-
-
-def _rule_changes(versions: DataFrame, rule: Rule) -> DataFrame:
-    """Changes of one rule's episodes.
-
-    Days that qualify in any version form stretches of consecutive dates. No
-    run ever leaves its stretch, so each stretch is looked at alone, and only
-    after the months that changed it.
-    """
-    day = Window.partitionBy("station", "date")
-    ever = versions.withColumn("ever", F.max(rule.qualifies.holds()).over(day)).filter("ever").drop("ever")
-    place = F.dense_rank().over(Window.partitionBy("station").orderBy("date"))
-    ever = ever.withColumn("stretch", F.unix_date("date") - place)
-    keys = ["station", "stretch"]
-    order = Window.partitionBy(*keys).orderBy("file_month")
-    steps = ever.select(*keys, F.col("since").alias("file_month")).distinct().select(
-        *keys, "file_month", F.row_number().over(order).alias("step"), F.lead("file_month").over(order).alias("next_month")
-    )
-    valid = (F.col("since") <= F.col("file_month")) & (F.col("until").isNull() | (F.col("until") > F.col("file_month")))
-    tables = ever.join(steps, keys).filter(valid)
-    found = runs.episodes(tables, rule, (*keys, "file_month", "step", "next_month"))
-    # An episode's row in one step is compared with its row in the step before.
-    same = Window.partitionBy("station", "from_date").orderBy("step")
-    value = F.struct(*EPISODE_VALUES)
-    compared = found.select(
-        "*", (F.lag("step").over(same) == F.col("step") - 1).alias("was_there"),
-        value.eqNullSafe(F.lag(value).over(same)).alias("unchanged"),
-        (F.lead("step").over(same) == F.col("step") + 1).alias("stays"),
-    )
-    there, stays = F.coalesce("was_there", F.lit(False)), F.coalesce("stays", F.lit(False))
-    arrived = F.when(~there, "added").when(~F.col("unchanged"), "changed")
-    left = F.when(~stays & F.col("next_month").isNotNull(), "removed")
-    changes = F.array(
-        F.struct(F.col("file_month").alias("file_month"), arrived.alias("change")),
-        F.struct(F.col("next_month").alias("file_month"), left.alias("change")),
-    )
-    return compared.select("station", F.lit(rule.name).alias("rule"), "from_date", *EPISODE_VALUES, F.inline(changes)).filter(
-        "change is not null"
-    )
+    changed = known.withColumn("same", value.eqNullSafe(F.lag(value).over(order))).filter("not same")
+    return changed.select("station", "date", "daily_max", "daily_min", "since", (F.col("version") == 1).alias("is_first"))
+
+
+CHANGE_SCHEMA = ("station string, rule string, file_month string, change string, from_day int, to_day int, duration long, "
+                 "special_days long, extreme_temp double")
+
+
+def _changes_of_series(rules: Sequence[Rule]) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Follows one station and rule through the file months.
+
+    Only the surroundings of changed days are searched, up to the nearest days
+    that end a run both before and after the change: no run crosses those."""
+    by_name = {rule.name: rule for rule in rules}
+
+    def follow(key: tuple, versions: pd.DataFrame) -> pd.DataFrame:
+        station, rule = key[0], by_name[key[1]]
+        extreme = np.fmax.reduce if rule.hottest_first else np.fmin.reduce
+        before_first = int(versions["day"].min()) - 1
+        days = bytearray(int(versions["day"].max()) - before_first + 2)  # 1 where a day qualifies
+        qualifies, special, values = np.frombuffer(days, dtype=np.uint8), np.zeros(len(days), bool), np.full(len(days), np.nan)
+        starts, episodes, found = [], {}, []
+        for month, new in versions.sort_values("day").groupby("since", sort=True):
+            at = new["day"].to_numpy() - before_first
+            qualifies[at] |= new["qualifies"].to_numpy()
+            surroundings, end = [], 0
+            for day in at.tolist():
+                if day >= end and days[day]:
+                    begin, end = days.rfind(0, 0, day) + 1, days.find(0, day)
+                    surroundings.append((begin, end))
+            qualifies[at], special[at], values[at] = new["qualifies"], new["special"], new["extreme_value"]
+            for begin, end in surroundings:
+                now = {}
+                edges = np.flatnonzero(np.diff(qualifies[begin:end], prepend=0, append=0)) + begin
+                for first, after in edges.reshape(-1, 2).tolist():
+                    severe = int(special[first:after].sum())
+                    if after - first >= rule.min_days and severe >= rule.min_special:
+                        now[first] = (after - 1 + before_first, after - first, severe, float(extreme(values[first:after])))
+                low, high = bisect_left(starts, begin), bisect_left(starts, end)
+                old = {first: episodes.pop(first) for first in starts[low:high]}
+                starts[low:high] = now
+                episodes |= now
+                for first in old.keys() | now.keys():
+                    change = "added" if first not in old else "removed" if first not in now else "changed"
+                    if old.get(first) != now.get(first):
+                        found.append((station, rule.name, month, change, first + before_first, *now.get(first, old.get(first))))
+        return pd.DataFrame(found, columns=[field.split()[0] for field in CHANGE_SCHEMA.split(", ")])
+
+    return follow
 
 
 def episode_changes(versions: DataFrame, rules: Sequence[Rule] = PRESETS) -> DataFrame:
     """How the episode table differs after each file month from the one before:
-    one row per month and episode that was added, removed or changed. Pass
-    stored :func:`day_versions`; each rule reads them once."""
-    changes = reduce(DataFrame.unionByName, (_rule_changes(versions, rule) for rule in rules))
-    return changes.select("file_month", "station", "rule", "from_date", "change", *EPISODE_VALUES)
+    one row per month and episode that was added, removed or changed, from
+    :func:`day_versions`. A group holds the day versions of one station and rule
+    that matter: those that qualify, and later ones that no longer do."""
+    tagged = runs.tagged_days(versions, rules, ("station", "since", "is_first")).filter("qualifies or not is_first")
+    changes = tagged.withColumn("day", F.unix_date("date")).groupBy("station", "rule").applyInPandas(
+        _changes_of_series(rules), CHANGE_SCHEMA
+    )
+    dates = {name: F.date_from_unix_date(day) for name, day in (("from_date", "from_day"), ("to_date", "to_day"))}
+    return changes.withColumns(dates).select("file_month", "station", "rule", "from_date", "change", *EPISODE_VALUES)

@@ -103,10 +103,10 @@ def coldwaves(days: DataFrame, keys: Sequence[str] = ("station",)) -> DataFrame:
     return episodes(days, COLDWAVE, keys)
 
 
-def _rule_table(days: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
-    """Days tagged with every rule they qualify for, as one DataFrame keyed by
-    (rule, key). Each rule's tests are literals in one projection, so a list
-    of rules costs one scan of the days and one window."""
+def tagged_days(days: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
+    """Every day once for each rule: ``rule``, the keys, ``date``, whether it
+    ``qualifies`` and is ``special``, and its ``extreme_value``. Each rule's
+    tests are literals in one projection, so a list of rules costs one scan."""
     if not rules:
         raise ValueError("at least one rule is needed")
     names = [r.name for r in rules]
@@ -121,13 +121,8 @@ def _rule_table(days: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
         )
         for r in rules
     ])
-    return (
-        days.select(*keys, "date", F.explode(tagged).alias("t"))
-        .filter(F.col("t.qualifies"))
-        .select(
-            F.col("t.rule").alias("rule"), *keys, "date",
-            F.col("t.special").alias("special"), F.col("t.extreme_value").alias("extreme_value"),
-        )
+    return days.select(*keys, "date", F.explode(tagged).alias("t")).select(
+        F.col("t.rule").alias("rule"), *keys, "date", *(F.col(f"t.{c}").alias(c) for c in ("qualifies", "special", "extreme_value"))
     )
 
 
@@ -136,7 +131,7 @@ def multi_rule_runs(days: DataFrame, rules: Sequence[Rule], keys: Sequence[str]
     columns. Each rule and key is a separate window partition, so rules never
     interfere."""
     keys = list(keys)
-    tagged = _rule_table(days, rules, keys)
+    tagged = tagged_days(days, rules, keys).filter("qualifies")
     w = Window.partitionBy("rule", *keys).orderBy("date")
     keyed = tagged.withColumn("run_key", F.unix_date("date") - F.row_number().over(w))
     # The extreme is a max for some rules and a min for others: keep both and

@@ -158,4 +158,4 @@ def regional_events(spark: SparkSession, data_dir: str, share: float = 0.1) -> D
 def episode_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the episodes of all stations change as each file month arrives."""
     rows = raw(spark, data_dir).withColumn("file_month", month_code("year", "month"))
-    return events.episode_changes(events.day_versions(readings.clean_readings(rows, keep=["file_month"])).checkpoint())
+    return events.episode_changes(events.day_versions(readings.clean_readings(rows, keep=["file_month"])))
