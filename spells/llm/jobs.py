@@ -9,7 +9,6 @@ from spells.llm import (
     batches, byte_bpe, embedding_groups, fingerprints, infilling, language, licenses, packing, quality, resampling, sharding, simhash,
     span_crc, token_files, warc, word_tokens,
 )
-from spells.llm.stored import stored
 from spells.sources.storage import fresh_dir, read_table
 
 SHARD_BYTES = 64 << 20
@@ -39,26 +38,10 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its text after an edit, with their
     likeness and that of the next document."""
-    texts = fingerprints.edited_texts(read_table(spark, data_dir, "documents"))
-    versions = F.array(
-        F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("body")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("body"))
-    )
-    bodies = texts.withColumn("edited_sha256", F.sha2("edited", 256)).select(
-        "id", "next_id", "n_chars", "edited_sha256", F.inline(versions)
-    )
-    keys = ["id", "next_id", "n_chars", "edited_sha256", "is_edited"]
-    found = stored(fingerprints.fingerprint(bodies, keys, "body"), "text-fingerprints")
-    before = found.filter("not is_edited").withColumnRenamed("sums", "sums_before").drop("is_edited")
-    after = found.filter("is_edited").select(F.col("id").alias("edited_id"), F.col("edited_sha256").alias("edited_as"), "sums")
-    same = F.col("id").eqNullSafe(F.col("edited_id")) & (F.col("edited_sha256") == F.col("edited_as"))
-    following = before.select(F.col("id").alias("next_id"), F.col("sums_before").alias("sums_next")).dropDuplicates(["next_id"])
-    compared = fingerprints.with_likeness(before.join(after, same).join(following, "next_id", "left"), {
-        "near_edited": ("sums_before", "sums"), "near_next": ("sums_before", "sums_next"),
-    })
-    return compared.select(
+    return fingerprints.compare_edits(read_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
-        fingerprints.as_text(F.col("sums_before")).alias("fingerprint"),
-        fingerprints.as_text(F.col("sums")).alias("edited_fingerprint"), "near_edited", "near_next",
+        fingerprints.as_text(F.col("sums")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_sums")).alias("edited_fingerprint"), "near_edited", "near_next",
     )
 
 

@@ -1,8 +1,12 @@
 """Odd rows: nulls in every column, empty, blank and long texts, repeated rows,
 clashing column names, and empty tables. All texts are made up for these tests."""
 
+import hashlib
+from collections import Counter
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from spells.llm import (
@@ -54,13 +58,52 @@ def test_elias_fano_returns_each_number(values):
     assert [code.select(i) for i in range(0, len(values), 97)] == values[::97]
 
 
-def test_fingerprints_add_up(spark, odd, none):
-    docs = spark.createDataFrame([(1, "a b c d\nsecond one here"), (2, "second one here\na b c d"), (3, "a b c d"),
-                                  (3, "second one here"), (4, "a b c e\nsecond one here")], "id long, text string")
-    sums = {row["id"]: row["sums"] for row in fingerprints.fingerprint(docs, ["id"], "text").collect()}
-    assert sums[1] == sums[2] == sums[3] != sums[4]
-    assert fingerprints.fingerprint(odd, ["doc_id"], "text").count() == 9
-    assert fingerprints.edited_texts(odd).count() == 11 and fingerprints.edited_texts(none).isEmpty()
+def plain_fingerprint(text):
+    """The sums of a text, one passage and one bit at a time."""
+    def hashed(*words):
+        found = 42
+        for word in words:
+            found = xxhash.xxh64_intdigest(word.encode(), seed=found)
+        return found
+
+    paragraphs = (text or "").split("\n")
+    passages = [hashed(*words[i : i + 3]) for words in (p.split(" ") for p in paragraphs) for i in range(max(1, len(words) - 2))]
+    whole = [sum(hashed(p) >> i & 2**31 - 1 for p in paragraphs) % 2**31 for i in (0, 32)]
+    bits = [sum(h >> bit & 1 for h in passages) for bit in range(64)]
+    return [len(passages), *whole, *(bits[i + j] + (bits[i + j + 32] << 31) for i in range(6) for j in (0, 8, 16, 24))]
+
+
+def test_fingerprints_equal_plain_python(odd):
+    found = odd.select("text", fingerprints.fingerprint("text").alias("sums")).collect()
+    assert len(found) == 11 and all(row["sums"] == plain_fingerprint(row["text"]) for row in found)
+
+
+def test_fingerprints_follow_paragraphs(spark):
+    """Order doesn't matter, and paragraphs can be added and taken away."""
+    texts = {"whole": "a b c d\nsecond one here", "turned": "second one here\na b c d", "first": "a b c d", "second": "second one here",
+             "other": "a b c e\nsecond one here"}
+    row = spark.createDataFrame([tuple(texts.values())], list(texts)).select(*(fingerprints.fingerprint(name).alias(name) for name in texts))
+    found = row.withColumns({
+        "joined": fingerprints.with_paragraphs(F.col("first"), F.col("second")),
+        "left": fingerprints.without_paragraphs(F.col("whole"), F.col("first")),
+    }).first()
+    assert found["whole"] == found["turned"] == found["joined"] != found["other"]
+    assert found["left"] == found["second"] != found["first"]
+
+
+def test_edits_of_odd_rows(spark, odd, none):
+    """Repeated rows stay, have equal fingerprints, and are followed by the same document."""
+    found = fingerprints.compare_edits(odd).collect()
+    texts = Counter((row["doc_id"], row["text"] or "") for row in odd.collect())
+    assert Counter((row["id"], row["n_chars"]) for row in found) == Counter({(i, len(t)): n for (i, t), n in texts.items()})
+    known, expected = sorted(key for key in texts if key[0]), Counter()
+    for (doc_id, text), copies in texts.items():
+        cut = len(text) // 4
+        after = next((t for i, t in known if i > doc_id), known[0][1]) if doc_id else ""
+        edited = text[: len(text) - cut] + after[:cut]
+        expected[doc_id, hashlib.sha256(edited.encode()).hexdigest(), tuple(plain_fingerprint(text)), tuple(plain_fingerprint(edited))] += copies
+    assert Counter((r["id"], r["edited_sha256"], tuple(r["sums"]), tuple(r["edited_sums"])) for r in found) == expected
+    assert fingerprints.compare_edits(none).isEmpty()
 
 
 def test_simhash(odd, none):
