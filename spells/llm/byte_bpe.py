@@ -24,7 +24,7 @@ from spells.llm.batches import by_size
 #: File of the default ranks inside the folder TOKENIZER_DIR, and the pattern that splits texts for it.
 MULTI_RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces whose ids a task keeps; beyond it the store starts anew.
+#: Pieces whose ids a worker process keeps; beyond it the store starts anew.
 KNOWN_PIECES = 1_000_000
 LEVEL_BITS = 6
 
@@ -41,7 +41,7 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions by rank; gives the lowest rank first, and in it the first position."""
+    """Positions by rank. Three levels of bitmaps lead to the lowest rank that has any."""
 
     def __init__(self) -> None:
         self.buckets: dict[int, list[int]] = {}
@@ -53,28 +53,32 @@ class RankQueue:
         bucket = self.buckets.get(rank)
         if bucket:
             heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
+        else:
+            self.fill(rank, [position])
+
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Put ascending positions in the empty bucket of a rank."""
+        self.buckets[rank] = positions
         word, group = rank >> LEVEL_BITS, rank >> 2 * LEVEL_BITS
         self.low[word] = self.low.get(word, 0) | 1 << (rank & 63)
         self.middle[group] = self.middle.get(group, 0) | 1 << (word & 63)
         self.top |= 1 << group
 
-    def pop(self) -> tuple[int, int]:
+    def lowest(self) -> int:
         group = (self.top & -self.top).bit_length() - 1
         bits = self.middle[group]
         word = group << LEVEL_BITS | (bits & -bits).bit_length() - 1
         bits = self.low[word]
-        rank = word << LEVEL_BITS | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.low[word] ^= 1 << (rank & 63)
-            if not self.low[word]:
-                self.middle[group] ^= 1 << (word & 63)
-                if not self.middle[group]:
-                    self.top ^= 1 << group
-        return rank, position
+        return word << LEVEL_BITS | (bits & -bits).bit_length() - 1
+
+    def close(self, rank: int) -> None:
+        """Take an emptied bucket out of the bitmaps."""
+        word, group = rank >> LEVEL_BITS, rank >> 2 * LEVEL_BITS
+        self.low[word] ^= 1 << (rank & 63)
+        if not self.low[word]:
+            self.middle[group] ^= 1 << (word & 63)
+            if not self.middle[group]:
+                self.top ^= 1 << group
 
     def __bool__(self) -> bool:
         return self.top != 0
@@ -83,60 +87,69 @@ class RankQueue:
 def merge(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
     """Ids of each piece. All pieces go through one queue; no pair crosses
     their borders, so each of them merges in its own order."""
+    if not pieces:
+        return []
     data = b"".join(pieces)
     size = len(data)
-    ends = [0] * size  # where the part that starts here ends; 0: no part starts here
+    borders = np.cumsum([0, *map(len, pieces)])
+    last = bytearray(size + 1)
+    np.frombuffer(last, dtype=np.uint8)[borders] = 1
+    ends = list(range(1, size + 1))  # where the part that starts here ends; 0: no part starts here
     before = list(range(-1, size - 1))
-    last = bytearray(size + 1)  # borders of pieces
-    queue, at = RankQueue(), 0
-    get, push = ranks.get, queue.push
-    for piece in pieces:
-        last[at] = 1
-        for i in range(at, at + len(piece)):
-            ends[i] = i + 1
-        for i in range(at, at + len(piece) - 1):
-            rank = get(data[i : i + 2])
-            if rank is not None:
-                push(rank, i)
-        at += len(piece)
-    last[size] = 1
+    queue, get = RankQueue(), ranks.get
+    letters = np.frombuffer(data, dtype=np.uint8).astype(np.int32)
+    pairs, place = np.unique(letters[:-1] << 8 | letters[1:], return_inverse=True)
+    found = np.array([get(bytes((pair >> 8, pair & 255)), -1) for pair in pairs.tolist()], dtype=np.int32)[place]
+    found[borders[1:-1] - 1] = -1
+    at = np.flatnonzero(found >= 0)
+    at = at[np.argsort(found[at], kind="stable")]
+    for positions in np.split(at, np.flatnonzero(np.diff(found[at])) + 1) if len(at) else ():
+        queue.fill(int(found[positions[0]]), positions.tolist())
+    push = queue.push
     while queue:
-        rank, i = queue.pop()
-        middle = ends[i]
-        if not middle or last[middle]:
-            continue
-        end = ends[middle]
-        if get(data[i:end]) != rank:
-            continue  # one of the two parts has grown since
-        ends[i], ends[middle] = end, 0
-        if not last[end]:
-            before[end] = i
-            after = get(data[i : ends[end]])
-            if after is not None:
-                push(after, i)
-        if not last[i]:
-            start = before[i]
-            rank = get(data[start:end])
-            if rank is not None:
-                push(rank, start)
-    found, at = [], 0
-    for piece in pieces:
-        ids, stop = [], at + len(piece)
+        rank = queue.lowest()
+        bucket, lowest = queue.buckets[rank], rank
+        while bucket and lowest >= rank:  # a merge can make a pair of a lower rank
+            i = heappop(bucket)
+            middle = ends[i]
+            if not middle or last[middle]:
+                continue
+            end = ends[middle]
+            if get(data[i:end]) != rank:
+                continue  # one of the two parts has grown since
+            ends[i], ends[middle] = end, 0
+            if not last[end]:
+                before[end] = i
+                after = get(data[i : ends[end]])
+                if after is not None:
+                    push(after, i)
+                    lowest = min(lowest, after)
+            if not last[i]:
+                start = before[i]
+                after = get(data[start:end])
+                if after is not None:
+                    push(after, start)
+                    lowest = min(lowest, after)
+        if not queue.buckets[rank]:
+            queue.close(rank)
+    ids, at = [], 0
+    for stop in borders[1:].tolist():
+        piece = []
         while at < stop:
-            ids.append(ranks[data[at : ends[at]]])
+            piece.append(ranks[data[at : ends[at]]])
             at = ends[at]
-        found.append(ids)
-    return found
+        ids.append(piece)
+    return ids
 
 
 class ByteBpe:
     """Encodes texts piece by piece, as the pattern splits them, and decodes ids."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, known: dict[str, bytes] | None = None):
         import regex
 
         self.ranks, self.split = ranks, regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.known = {} if known is None else known
         tokens: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -165,8 +178,10 @@ class ByteBpe:
 
 
 def shared_ranks(spark: SparkSession, path: str):
-    """The rank table for all executors, sent once; its size is the vocabulary's."""
-    return spark.sparkContext.broadcast(load_ranks(path))
+    """The rank table for all executors, sent once; its size is the vocabulary's.
+    With it comes an empty store of known pieces. A worker process keeps its copy
+    from task to task, so that common pieces are merged once a process."""
+    return spark.sparkContext.broadcast((load_ranks(path), {}))
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
@@ -177,7 +192,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
     ranks = shared_ranks(docs.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks.value, pattern)
+        table, known = ranks.value
+        bpe = ByteBpe(table, pattern, known)
         for batch in by_size(batches):
             ids = bpe.encode_batch([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
@@ -193,7 +209,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = shared_ranks(encoded.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks.value)
+        bpe = ByteBpe(ranks.value[0])
         for batch in batches:
             decoded = [bpe.decode(np.frombuffer(ids.as_py() or b"", dtype="<u4")) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
