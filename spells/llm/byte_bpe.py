@@ -25,7 +25,9 @@ from spells.llm.batches import by_size
 MULTI_RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker process keeps; beyond it the store starts anew.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 400_000
+#: Bytes of text that are split at once; pieces take many times the room of their text.
+TEXT_BYTES = 2 << 20
 LEVEL_BITS = 6
 
 
@@ -194,7 +196,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known = ranks.value
         bpe = ByteBpe(table, pattern, known)
-        for batch in by_size(batches):
+        for batch in by_size(batches, limit=TEXT_BYTES):
             ids = bpe.encode_batch([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "ids"]
