@@ -2,9 +2,11 @@
 
 A text is the average of the embeddings of its hashed letter n-grams, and a
 linear softmax layer on top names the language. Both are trained together by
-stochastic gradient descent. A temperature and a rejection limit, fitted on
-texts that the training did not see, turn the scores into probabilities that
-can be relied on.
+stochastic gradient descent. A temperature, fitted on texts that the training
+did not see, turns the scores into probabilities. To learn what an unknown
+language looks like, each language in turn is left out of a small training; the
+rejection limit lies between the scores that its texts then get and those of
+known languages.
 """
 
 from __future__ import annotations
@@ -23,8 +25,6 @@ from spells.llm.sampling import draw
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
-#: A language at least this probable is never rejected, whatever the calibration says.
-MOST_DOUBT = 0.4
 #: ASCII letters in lower case, bytes of other letters as they are, and a space for the rest.
 LETTERS = np.array([ord(chr(b).lower()) if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)],
                    dtype=np.uint8)
@@ -67,68 +67,108 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[bytes], labels: list[str], width: int = 16, passes: int = 4, rate: float = 0.5,
-          accepted: float = 0.999, seed: int = 7) -> LanguageModel:
-    """Fit embeddings and softmax on four fifths of the texts, and temperature
-    and rejection limit on the rest, of which ``accepted`` stays accepted."""
-    languages = sorted(set(labels))
-    if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
-    rng = np.random.default_rng(seed)
-    wanted = np.array([languages.index(label) for label in labels])
-    order = rng.permutation(len(texts))
-    held = order[: len(texts) // 5]
-    counted = []
-    for text in texts:
-        codes, counts = np.unique(subwords(np.frombuffer(text, dtype=np.uint8)), return_counts=True)
-        counted.append((codes, (counts / counts.sum()).astype(np.float32)[:, None]))
+#: Subwords of a text and the share of each.
+Counted = tuple[np.ndarray, np.ndarray]
+
+
+def average(examples: list[Counted], table: np.ndarray) -> np.ndarray:
+    return np.array([shares @ table[codes] for codes, shares in examples]).reshape(len(examples), table.shape[1])
+
+
+def descend(examples: list[Counted], wanted: np.ndarray, languages: int, width: int, passes: int, rate: float,
+            rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Table and bias of a model trained on the examples."""
     embeddings = rng.normal(0, 1, (BUCKETS, width)).astype(np.float32) / width
-    layer, bias = np.zeros((width, len(languages)), np.float32), np.zeros(len(languages), np.float32)
+    layer, bias = np.zeros((width, languages), np.float32), np.zeros(languages, np.float32)
     for turn in range(passes):
-        for i in rng.permutation(order[len(texts) // 5 :]):
-            codes, shares = counted[i]
-            average = (embeddings[codes] * shares).sum(axis=0)
-            wrong = softmax((average @ layer + bias)[None])[0]
+        for i in rng.permutation(len(examples)):
+            codes, shares = examples[i]
+            middle = shares @ embeddings[codes]
+            wrong = softmax((middle @ layer + bias)[None])[0]
             wrong[wanted[i]] -= 1
             step = rate / (1 + turn)
             # A text touches thousands of subwords by small shares: scale their step up.
-            embeddings[codes] -= step * len(codes) ** 0.5 * shares * (layer @ wrong)
-            layer -= step * np.outer(average, wrong)
+            embeddings[codes] -= step * len(codes) ** 0.5 * np.outer(shares, layer @ wrong)
+            layer -= step * np.outer(middle, wrong)
             bias -= step * 0.1 * wrong
-    model = LanguageModel(languages, embeddings @ layer, bias)
-    if len(held):
-        calibrate(model, [texts[i] for i in held], wanted[held], accepted)
+    return embeddings @ layer, bias
+
+
+def train(examples: list[Counted], labels: list[str], width: int = 16, passes: int = 4, rate: float = 0.5,
+          accepted: float = 0.995, seed: int = 7) -> LanguageModel:
+    """Fit embeddings and softmax on four fifths of the examples, and
+    temperature and rejection limit on the rest. At least ``accepted`` of the
+    right answers stay accepted."""
+    languages = sorted(set(labels))
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
+    rng = np.random.default_rng(seed)
+    wanted = np.array([languages.index(label) for label in labels])
+    order = rng.permutation(len(examples))
+    held, seen = np.split(order, [len(order) // 5])
+
+    def learn(rows: np.ndarray) -> LanguageModel:
+        table, bias = descend([examples[i] for i in rows], wanted[rows], len(languages), width, passes, rate, rng)
+        return LanguageModel(languages, table, bias)
+
+    def scores(model: LanguageModel, rows: np.ndarray) -> np.ndarray:
+        return average([examples[i] for i in rows], model.table) + model.bias
+
+    model = learn(seen)
+    if not len(held):
+        return model
+    unknown = []
+    if len(languages) > 2:  # fewer leave nothing to choose from
+        for left_out in range(len(languages)):
+            others = seen[: len(seen) // 4]
+            partial = learn(others[wanted[others] != left_out])
+            unknown.append(scores(partial, held[wanted[held] == left_out]))
+    calibrate(model, scores(model, held), wanted[held], np.concatenate(unknown) if unknown else None, accepted)
     return model
 
 
-def calibrate(model: LanguageModel, texts: list[bytes], wanted: np.ndarray, accepted: float) -> None:
-    """Choose the temperature with the highest likelihood of the true
-    languages, then the limit that ``accepted`` of the right answers reach."""
-    scores, rows = model.scores(texts), np.arange(len(texts))
+def calibrate(model: LanguageModel, scores: np.ndarray, wanted: np.ndarray, unknown: np.ndarray | None, accepted: float) -> None:
+    """Choose the temperature, 1 at least, with the highest likelihood of the
+    true languages. The limit is what 99 % of texts in unknown languages stay
+    below, or lower where known ones would suffer."""
 
     def loss(temperature: float) -> float:
-        return -np.log(softmax(scores / temperature)[rows, wanted] + 1e-12).mean()
+        return -np.log(softmax(scores / temperature)[np.arange(len(scores)), wanted] + 1e-12).mean()
 
-    model.temperature = min((2.0**k for k in np.arange(-5, 5.25, 0.25)), key=loss)
+    model.temperature = min((2.0**k for k in np.arange(0, 5.25, 0.25)), key=loss)
     found = softmax(scores / model.temperature)
-    right = np.sort(found.max(axis=1)[found.argmax(axis=1) == wanted])
+    right = found.max(axis=1)[found.argmax(axis=1) == wanted]
     if len(right):
-        model.least = float(min(MOST_DOUBT, right[int(len(right) * (1 - accepted))]))
+        model.least = float(np.quantile(right, 1 - accepted, method="lower"))
+        if unknown is not None and len(unknown):
+            model.least = min(model.least, float(np.quantile(softmax(unknown / model.temperature).max(axis=1), 0.99)))
 
 
 def fit(docs: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
         lang_col: str = "lang") -> LanguageModel:
     """Train on about ``sample_rows`` labelled texts, as many of each language
     where it has enough, and never on twice as many. Texts without a letter and
-    null languages teach nothing. The driver gets one count a language."""
+    null languages teach nothing. The driver gets one count a language, and for
+    each text its subwords' counts, which have a bounded size however long it is."""
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(HAS_LETTER))
     counts = known.groupBy(lang_col).count().collect()
     if not counts:
         return train([], [])
     shares = {row[0]: sample_rows / len(counts) / row["count"] for row in counts}
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col(lang_col)]
-    rows = known.filter(draw(id_col, text_col) < share).select(text_col, lang_col).limit(2 * sample_rows).collect()
-    return train([row[0].encode() for row in rows], [row[1] for row in rows])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(subwords(np.frombuffer(text.as_buffer(), dtype=np.uint8)), return_counts=True) for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(1), pa.array([codes.astype("<u2").tobytes() for codes, _ in found], pa.binary()),
+                pa.array([(times / times.sum()).astype("<f4").tobytes() for _, times in found], pa.binary()),
+            ], ["lang", "codes", "shares"])
+
+    drawn = known.filter(draw(id_col, text_col) < share).select(text_col, lang_col)
+    rows = drawn.mapInArrow(count, "lang string, codes binary, shares binary").limit(2 * sample_rows).collect()
+    examples = [(np.frombuffer(row["codes"], "<u2").astype(np.int64), np.frombuffer(row["shares"], "<f4")) for row in rows]
+    return train(examples, [row["lang"] for row in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

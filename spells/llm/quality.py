@@ -144,11 +144,11 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[buckets].sum() / (len(buckets) + PLAIN_WORDS) + self.bias, -50, 50))))
 
 
-def train(texts: list[bytes], beliefs: np.ndarray, passes: int = 10, rate: float = 5.0, seed: int = 7) -> QualityModel:
-    """Logistic regression on shares of word shapes, by stochastic gradient
-    descent towards the beliefs. Good and junk count the same in total."""
+def train(shares: list[tuple[np.ndarray, np.ndarray]], beliefs: np.ndarray, passes: int = 10, rate: float = 5.0, seed: int = 7) -> QualityModel:
+    """Logistic regression on shares of word shapes, given as the shapes'
+    buckets and their counts, by stochastic gradient descent towards the
+    beliefs. Good and junk count the same in total."""
     model = QualityModel(np.zeros(BUCKETS), 0.0)
-    shares = [np.unique(shape_buckets(text), return_counts=True) for text in texts]
     used = [i for i, (buckets, _) in enumerate(shares) if len(buckets)]
     good = max(1e-9, float(beliefs[used].mean())) if used else 0.5
     rng = np.random.default_rng(seed)
@@ -168,7 +168,8 @@ def fit(docs: DataFrame, sample_rows: int = 5000, id_col: str = "doc_id", text_c
     """Estimate the labellers over all documents and train the scorer on about
     ``sample_rows`` of them, drawn by hash, and never on twice as many. The vote
     patterns that reach the driver are at most three to the power of the
-    labellers."""
+    labellers. Of each drawn text it gets the votes and the counts of its word
+    shapes, which have a bounded size however long the text is."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +184,18 @@ def fit(docs: DataFrame, sample_rows: int = 5000, id_col: str = "doc_id", text_c
     known = {bytes(row["votes"]): belief for row, belief in zip(counted, beliefs)}
     share = sample_rows / sum(row["count"] for row in counted)
     drawn = docs.filter(F.col(text_col).isNotNull() & (draw(id_col, text_col) < share))
-    texts = [row[0].encode() for row in drawn.select(text_col).limit(2 * sample_rows).collect()]
-    return train(texts, np.array([known[bytes(votes(text))] for text in texts]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_buffer().to_pybytes() for text in batch.column(0)]
+            found = [np.unique(shape_buckets(text), return_counts=True) for text in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.binary()) for column in (
+                [bytes(votes(text)) for text in texts], *([part[i].astype("<i8").tobytes() for part in found] for i in (0, 1)),
+            )], ["votes", "buckets", "counts"])
+
+    rows = drawn.select(text_col).mapInArrow(count, "votes binary, buckets binary, counts binary").limit(2 * sample_rows).collect()
+    shares = [(np.frombuffer(row["buckets"], "<i8"), np.frombuffer(row["counts"], "<i8")) for row in rows]
+    return train(shares, np.array([known[bytes(row["votes"])] for row in rows]))
 
 
 def assess(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ built from small tables and never gathered on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spells.llm.stored import stored
@@ -41,7 +41,8 @@ def assign(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col: str =
 
     The texts of a shard have ``limit`` bytes at most, unless it is a single
     row. Equal rows have equal hashes: when they alone exceed the limit they are
-    dealt out to numbered shards, each about half full.
+    dealt out at random to groups of about half its size, and each group is cut
+    into numbered shards by its running total.
     """
     rows = docs.select(
         F.struct("*").alias("document"),
@@ -63,17 +64,24 @@ def assign(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col: str =
         start = bits
     rows = rows.select("document", "n_bytes", placed.alias("shard"))
     bits = F.when(F.col("shard.depth") > 0, F.lpad(F.bin("shard.prefix"), F.col("shard.depth"), F.lit("0"))).otherwise("")
-    parts = F.when(F.col("shard.shard_rows") > 1, F.ceil(2 * F.col("shard.shard_bytes") / limit)).otherwise(1)
-    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts)
-    over = (F.col("shard.shard_bytes") > limit) & (F.col("shard.shard_rows") > 1)
-    return rows.select(
-        "document", "n_bytes", F.concat(F.lit("s"), bits, F.when(over, F.concat(F.lit("-"), number)).otherwise("")).alias("shard")
+    over = F.coalesce((F.col("shard.shard_bytes") > limit) & (F.col("shard.shard_rows") > 1), F.lit(False))
+    name = F.concat(F.lit("s"), bits)
+    groups = F.ceil(2 * F.col("shard.shard_bytes") / limit)
+    dealt = rows.filter(over).select("*", name.alias("name"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), groups).alias("group"))
+    group = Window.partitionBy("name", "group")
+    before = F.sum("n_bytes").over(group.orderBy("n_bytes").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_bytes")
+    # Rows that begin within one stretch fit together, even if the last of them is the longest.
+    stretch = F.greatest(F.lit(1), limit - F.max("n_bytes").over(group) + 1)
+    dealt = dealt.withColumn("piece", F.floor(before / stretch))
+    return rows.filter(~over).select("document", "n_bytes", name.alias("shard")).unionByName(
+        dealt.select("document", "n_bytes", F.concat_ws("-", "name", "group", "piece").alias("shard"))
     )
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write each shard of :func:`assign` to a folder of its own in ``path``,
-    named by its prefix. An empty table makes no shard."""
-    assign(docs, limit, id_col, text_col).repartition("shard").write.partitionBy("shard").option(
+    named by its prefix. Spark sizes the tasks, so a large shard may have several
+    files. An empty table makes no shard."""
+    assign(docs, limit, id_col, text_col).hint("rebalance", "shard").write.partitionBy("shard").option(
         "compression", "zstd"
     ).parquet(path)

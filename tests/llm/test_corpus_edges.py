@@ -155,13 +155,42 @@ def test_byte_bpe(odd, none):
     assert byte_bpe.encode(none, path).isEmpty()
 
 
-def test_sharding_cuts_equal_rows(spark, none):
-    same = spark.range(400).select(F.lit(1).alias("doc_id"), F.lit("x" * 100).alias("text"))
-    shards = sharding.assign(same, 8_000).groupBy("shard").agg(F.sum("n_bytes").alias("size")).collect()
-    assert len(shards) >= 5 and max(row["size"] for row in shards) <= 8_000
+@pytest.mark.parametrize("copies, size, limit", [(400, 100, 8_000), (60, 400, 1_000), (7, 500, 300)])
+def test_sharding_cuts_equal_rows(spark, none, copies, size, limit):
+    same = spark.range(copies).select(F.lit(1).alias("doc_id"), F.lit("x" * size).alias("text"))
+    shards = sharding.assign(same, limit).groupBy("shard").agg(F.sum("n_bytes").alias("size"), F.count("*").alias("rows")).collect()
+    assert sum(row["rows"] for row in shards) == copies and len(shards) <= 4 * copies * size / limit + 1
+    assert all(row["size"] <= limit or row["rows"] == 1 for row in shards)
     assert sharding.assign(none, 100).isEmpty()
 
 
+def test_shards_of_odd_rows(spark, odd):
+    """Each shard is the shortest prefix that fits, found here by splitting one row set at a time."""
+    path, limit = fresh_dir(spark, "shards"), 2_000
+    sharding.write_shards(odd, path, limit)
+    found = spark.read.parquet(path)
+    assert found.select("document.*").schema == odd.schema
+    assert Counter((r["document"]["doc_id"], r["document"]["text"]) for r in found.collect()) == Counter((r["doc_id"], r["text"]) for r in odd.collect())
+    hashed = odd.select(F.xxhash64("doc_id", "text").alias("h"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n")).collect()
+    expected, todo = Counter(), [("s", [(f"{row['h'] & 2**64 - 1:064b}"[:63], row["n"]) for row in hashed])]
+    while todo:
+        name, rows = todo.pop()
+        if len(rows) == 1 or sum(n for _, n in rows) <= limit:
+            expected[name] = len(rows)
+        else:
+            todo += [(name + bit, part) for bit in "01" if (part := [(h, n) for h, n in rows if h[len(name) - 1] == bit])]
+    assert Counter(r["shard"] for r in found.select(F.col("shard").cast("string")).collect()) == expected
+
+
+def test_unknown_languages_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").filter("lang is not null and length(text) > 200")
+    for left_out in ("de", "fr"):
+        model = language.fit(docs.filter(F.col("lang") != left_out))
+        found = language.identify(docs, model).groupBy(F.col("document.lang") == left_out).agg(F.avg(F.col("accepted").cast("int"))).collect()
+        kept = dict(map(tuple, found))
+        assert kept[True] < 0.2 and kept[False] > 0.98
+
+
 def test_license_templates(odd, none):
     scanner = licenses.Scanner({"x": "used under the [very [very]] open license of <3> people", "y": "the open"})
     find = lambda text: [label for label, _, _ in scanner.find(licenses.text_words(text.encode()))]
