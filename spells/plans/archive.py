@@ -85,6 +85,11 @@ def headerless_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return fw.headerless_members(lines_table(spark, data_dir))
 
 
+def headerless_member_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of members that came without a header, by their likeness to known layouts."""
+    return fw.recovered_lines(lines_table(spark, data_dir))
+
+
 def layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return fw.layout_catalog(lines_table(spark, data_dir))
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spells.functions.rules import COLDWAVE, HEATWAVE, PRESETS, Rule, rule_by_name, rule_from_spec
-from spells.operators import climate, quality, readings, report, runs
-from spells.sources.storage import read_table
+from spells.operators import climate, limits, local, quality, readings, report, runs
+from spells.sources.storage import fresh_dir, read_table
 
 DEFAULT_STATION = "04170_T_a"
 
@@ -248,3 +248,25 @@ def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.dedup_days(read_table(spark, data_dir, "day_values"))
+
+
+def episode_limits(
+    spark: SparkSession, data_dir: str, hot: tuple[int, int] = limits.LIMITS[HEATWAVE], cold: tuple[int, int] = limits.LIMITS[COLDWAVE]
+) -> DataFrame:
+    """Number and length of episodes at every limit from the lowest to the
+    highest, given in tenths of a degree."""
+    return limits.episode_limits(daily_dedup(spark, data_dir), {HEATWAVE: hot, COLDWAVE: cold})
+
+
+# ---- measured against the surroundings -------------------------------------------
+
+def checked_episodes(spark: SparkSession, data_dir: str, most: float = 30.0, work_dir: str | None = None) -> DataFrame:
+    """Episodes of all stations without temperatures that the other stations
+    contradict. These go to the table ``set_aside`` in ``work_dir`` (default: a new folder)."""
+    work = work_dir or fresh_dir(spark, "checked_episodes")
+    checked = local.with_contradicted(clean_readings(spark, data_dir), most)
+    odd = F.col("contradicted_tx").isNotNull() | F.col("contradicted_tn").isNotNull()
+    columns = ["station", "ts", "date", "contradicted_tx", "contradicted_tn", "typical_tx", "typical_tn"]
+    checked.filter(odd).select(*columns).write.mode("errorifexists").parquet(f"{work}/set_aside")
+    episodes = runs.all_station_episodes(readings.daily_extremes(checked))
+    return local.with_set_aside(episodes, spark.read.parquet(f"{work}/set_aside"))

@@ -42,10 +42,10 @@ GROUP BY station, date
 """
 
 
-def _runs(qualifies: str, special: str, extreme: str) -> str:
+def _runs(qualifies: str, special: str, extreme: str, days: str = DAILY_EXTREMES) -> str:
     return f"""
     WITH q AS (
-      SELECT * FROM ({DAILY_EXTREMES}) d WHERE {qualifies}
+      SELECT * FROM ({days}) d WHERE {qualifies}
     ), flagged AS (
       SELECT *, CASE WHEN lag(date) OVER (PARTITION BY station ORDER BY date) = date - INTERVAL 1 DAY
                      THEN 0 ELSE 1 END AS starts
@@ -67,11 +67,22 @@ COLD_RUN_SUMMARY = _runs("daily_max < 0.0", "daily_min < -10.0", "min(daily_min)
 HEATWAVES = f"SELECT * FROM ({HOT_RUN_SUMMARY}) WHERE duration >= 5 AND special_days >= 3"
 COLDWAVES = f"SELECT * FROM ({COLD_RUN_SUMMARY}) WHERE duration >= 5 AND special_days >= 3"
 
-EPISODES_ALL_STATIONS = f"""
-SELECT station, 'heatwave' AS rule, from_date, to_date, duration, special_days, extreme_temp FROM ({HEATWAVES})
-UNION ALL
-SELECT station, 'coldwave' AS rule, from_date, to_date, duration, special_days, extreme_temp FROM ({COLDWAVES})
-"""
+
+
+def _episodes(days: str) -> str:
+    """Heatwaves and coldwaves of all stations in a table of days."""
+    hot = _runs("daily_max >= 25.0", "daily_max >= 30.0", "max(daily_max)", days)
+    cold = _runs("daily_max < 0.0", "daily_min < -10.0", "min(daily_min)", days)
+    return f"""
+    SELECT * FROM (
+      SELECT station, 'heatwave' AS rule, from_date, to_date, duration, special_days, extreme_temp FROM ({hot})
+      UNION ALL
+      SELECT station, 'coldwave' AS rule, from_date, to_date, duration, special_days, extreme_temp FROM ({cold})
+    ) WHERE duration >= 5 AND special_days >= 3
+    """
+
+
+EPISODES_ALL_STATIONS = _episodes(DAILY_EXTREMES)
 
 EPISODES_MULTI_RULE = f"""
 SELECT rule, station, from_date, to_date, duration, special_days, extreme_temp FROM ({EPISODES_ALL_STATIONS})
@@ -275,3 +286,47 @@ SELECT raw_text, {_num('raw_text')} AS value FROM (
 """
 
 DROP_UNDATED = f"SELECT * FROM obs_raw WHERE ({_ts('dtg')}) IS NOT NULL"
+
+# Every limit is tried by itself on a copy of the days.
+EPISODE_LIMITS = f"""
+WITH limits AS (
+  SELECT 'heatwave' AS rule, unnest(range(200, 401)) AS t UNION ALL SELECT 'coldwave', unnest(range(-200, 51))
+), q AS (
+  SELECT station, rule, t, date, coalesce(CASE rule WHEN 'heatwave' THEN daily_max >= CAST(t + 50 AS DOUBLE) / 10
+                                          ELSE daily_min < CAST(t - 100 AS DOUBLE) / 10 END, false) AS special
+  FROM ({DAILY_DEDUP}) d JOIN limits
+    ON CASE rule WHEN 'heatwave' THEN daily_max >= CAST(t AS DOUBLE) / 10 ELSE daily_max < CAST(t AS DOUBLE) / 10 END
+), flagged AS (
+  SELECT *, CASE WHEN lag(date) OVER key = date - INTERVAL 1 DAY THEN 0 ELSE 1 END AS starts
+  FROM q WINDOW key AS (PARTITION BY station, rule, t ORDER BY date)
+), labelled AS (
+  SELECT *, sum(starts) OVER (PARTITION BY station, rule, t ORDER BY date ROWS UNBOUNDED PRECEDING) AS run_no FROM flagged
+), runs AS (
+  SELECT station, rule, t, count(*) AS days FROM labelled GROUP BY station, rule, t, run_no
+  HAVING count(*) >= 5 AND count(*) FILTER (WHERE special) >= 3
+)
+SELECT station, rule, t AS limit_tenths, count(*) AS episodes, sum(days) AS episode_days, max(days) AS longest
+FROM runs GROUP BY station, rule, t
+"""
+
+_TYPICAL = f"""
+SELECT date, kind, quantile_disc(value, 0.5) AS typical FROM (
+  SELECT DISTINCT station, ts, date, 'tx' AS kind, tx AS value FROM ({CLEAN_READINGS}) r WHERE tx IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT station, ts, date, 'tn', tn FROM ({CLEAN_READINGS}) r WHERE tn IS NOT NULL
+) GROUP BY date, kind
+"""
+_CHECKED = f"""
+SELECT r.*, coalesce(abs(tx - x.typical) > 30, false) AS odd_tx, coalesce(abs(tn - n.typical) > 30, false) AS odd_tn
+FROM ({CLEAN_READINGS}) r
+LEFT JOIN ({_TYPICAL}) x ON x.date = r.date AND x.kind = 'tx' LEFT JOIN ({_TYPICAL}) n ON n.date = r.date AND n.kind = 'tn'
+"""
+_CHECKED_DAYS = f"""
+SELECT station, date, max(tx) FILTER (WHERE NOT odd_tx) AS daily_max, min(tn) FILTER (WHERE NOT odd_tn) AS daily_min
+FROM ({_CHECKED}) c GROUP BY station, date
+"""
+CHECKED_EPISODES = f"""
+SELECT e.*, (SELECT count(DISTINCT ts) FROM ({_CHECKED}) c
+             WHERE (odd_tx OR odd_tn) AND c.station = e.station AND c.date BETWEEN e.from_date AND e.to_date) AS set_aside
+FROM ({_episodes(_CHECKED_DAYS)}) e
+"""

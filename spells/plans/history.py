@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from spells.functions.months import MonthRange
 from spells.functions.parsing import month_code
-from spells.operators import events, readings, runs
+from spells.operators import events, local, readings, runs
 from spells.plans.daily import raw, station_days
 from spells.sources import fixed_width as fw
 from spells.sources.landing import land_parquet
@@ -136,17 +136,25 @@ def historic_delivery_landing(spark: SparkSession, data_dir: str, work_dir: str
     return load_deliveries(spark, read_table(spark, data_dir, "history_lines"), f"{work}/store", f"{work}/log")
 
 
-def record_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record heatwaves and coldwaves in the joint series of the historic
-    archives, the landed readings and the daily archive."""
+def joint_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One series per station from the historic archives, the landed readings and the daily archive."""
     sources = (
         history_days(read_table(spark, data_dir, "history_lines")), station_days(spark, data_dir),
         readings.dedup_days(read_table(spark, data_dir, "day_values")).select(*readings.DAY_COLUMNS),
     )
-    joint = sources[0].unionByName(sources[1]).unionByName(sources[2]).groupBy("station", "date").agg(
+    return sources[0].unionByName(sources[1]).unionByName(sources[2]).groupBy("station", "date").agg(
         F.max("daily_max").alias("daily_max"), F.min("daily_min").alias("daily_min")
     )
-    return events.record_episodes(runs.all_station_episodes(joint))
+
+
+def record_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatwaves and coldwaves that set a new record in their station's joint series."""
+    return events.record_episodes(runs.all_station_episodes(joint_days(spark, data_dir)))
+
+
+def local_warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells that are warm for their station and season, over the joint series."""
+    return local.warm_spells(joint_days(spark, data_dir).checkpoint())
 
 
 def regional_events(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:

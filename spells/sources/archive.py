@@ -1,7 +1,7 @@
 """Gzip tar archives of monthly members, read on executors.
 
 The driver only lists archive paths (``binaryFile`` with the content column
-pruned, so no bytes are read there). Paths are spread over tasks, and each
+pruned, so no bytes are read there). Archives are shared out by size, and each
 task streams its archives with the standard library: members are read in
 order, lines are cut at line feeds in fixed-size chunks and emitted as Arrow
 batches of bounded size, so neither an archive nor a member has to fit in
@@ -15,6 +15,7 @@ import posixpath
 import re
 import tarfile
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -109,23 +110,35 @@ def iter_archive_batches(
 
 
 def list_archives(spark: SparkSession, path: str, glob: str = "*.tgz") -> DataFrame:
-    """Paths of archives under ``path`` (content is never read here)."""
+    """Paths and sizes of archives under ``path`` (content is never read here)."""
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", True)
         .load(path)
-        .select("path")
+        .select("path", "length")
     )
 
 
+def share_out(sizes: dict[str, int], tasks: int) -> dict[str, int]:
+    """A task for each path, so that tasks have about the same number of bytes:
+    the largest file comes first, and each goes to the task that has least."""
+    load = [(0, task) for task in range(tasks)]
+    chosen = {}
+    for path in sorted(sizes, key=lambda path: (-sizes[path], path)):
+        used, chosen[path] = heappop(load)
+        heappush(load, (used + sizes[path], chosen[path]))
+    return chosen
+
+
 def archive_lines(
     spark: SparkSession, path: str, glob: str = "*.tgz", tasks: int | None = None, months: MonthRange | None = None
 ) -> DataFrame:
     """One row per line of the archives under ``path``: ``archive, member,
     line_no, line``. With ``months``, only monthly files in the range are
-    decoded; without it, every member is. Archives are spread round-robin over
-    ``tasks`` tasks (default: the default parallelism)."""
+    decoded; without it, every member is. Archives are shared out by size over
+    ``tasks`` tasks (default: the default parallelism), from the list of files
+    that the driver makes for any scan."""
     between = None
     if months is not None:
         between = tuple("%04d%02d" % end for end in (months.first or (0, 1), months.last or (9999, 12)))
@@ -136,4 +149,6 @@ def archive_lines(
                 yield from iter_archive_batches(archive, between=between)
 
     n = tasks or spark.sparkContext.defaultParallelism
-    return list_archives(spark, path, glob).repartition(n).mapInArrow(read, LINE_SCHEMA)
+    chosen = share_out(dict(map(tuple, list_archives(spark, path, glob).collect())), n)
+    files = spark.createDataFrame(list(chosen.items()), "path string, task int")
+    return files.repartitionById(n, "task").select("path").mapInArrow(read, LINE_SCHEMA)

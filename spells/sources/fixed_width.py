@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spells.functions.months import MonthRange
-from spells.functions.parsing import WHITE_SPACE
+from spells.functions.parsing import WHITE_SPACE, parse_reading_time, parse_temperature
 
 HEADER_PREFIX = "# DTG"
 FIELDS = ("dtg", "location", "name", "tx_dryb_10", "tn_dryb_10", "t_dryb_10")
@@ -173,26 +173,63 @@ def scan(lines: DataFrame, fields=FIELDS) -> DataFrame:
     return slice_fields(data_lines(lines, fields), fields)
 
 
-def headerless_members(lines: DataFrame) -> DataFrame:
-    """Members with data-like lines that no header precedes: number of such
-    lines, whether the member has a header at all, and the first one.
-    One aggregate per member finds the first header; a second pass counts
-    orphaned lines against it, with no join of lines to lines."""
+def orphaned_lines(lines: DataFrame) -> DataFrame:
+    """Data-like lines that no header of their member precedes, with the
+    member's ``first_header``, null if it has none. One aggregate per member
+    finds the first header, so lines aren't joined to lines."""
     first = lines.groupBy(*LINE_KEYS).agg(
         F.min(F.when(is_header("line"), F.col("line_no"))).alias("first_header")
     )
-    data = lines.filter(is_data_like("line")).select(*LINE_KEYS, "line_no")
-    joined = data.join(first, list(LINE_KEYS))
-    orphan = F.col("first_header").isNull() | (F.col("line_no") < F.col("first_header"))
-    return (
-        joined.filter(orphan)
-        .groupBy(*LINE_KEYS)
-        .agg(
-            F.count("*").alias("orphaned"),
-            F.max(F.col("first_header").isNotNull()).alias("has_header"),
-            F.min("line_no").alias("first_orphan"),
-        )
+    data = lines.filter(is_data_like("line")).select(*LINE_KEYS, "line_no", "line")
+    return data.join(first, list(LINE_KEYS)).filter("first_header is null or line_no < first_header")
+
+
+def headerless_members(lines: DataFrame) -> DataFrame:
+    """Members with data-like lines that no header precedes: number of such
+    lines, whether the member has a header at all, and the first one."""
+    return orphaned_lines(lines).groupBy(*LINE_KEYS).agg(
+        F.count("*").alias("orphaned"),
+        F.max(F.col("first_header").isNotNull()).alias("has_header"),
+        F.min("line_no").alias("first_orphan"),
+    )
+
+
+def recovered_lines(lines: DataFrame, least: float = 0.9) -> DataFrame:
+    """Fields of data lines that no header governs, cut by the known layout
+    that fits most of their member's such lines.
+
+    A layout fits a line if it gives a time, a station and at least one
+    temperature, and nothing else where a temperature should be. A member is
+    doubtful if its best layout fits fewer than ``least`` of the lines, or if
+    another fits as many and gives other fields; its lines then have null fields
+    and ``recovered`` is false. Only members named as monthly files count.
+    """
+    # Distinct layouts are few: they follow changes of the format, not the number of files.
+    spans = F.struct(*[_field_span(f).alias(f) for f in FIELDS])
+    layouts = header_layouts(lines).select(spans.alias("spans")).distinct().agg(F.collect_list("spans")).scalar()
+    orphans = orphaned_lines(lines.filter(is_exact_month_file("member"))).select(*LINE_KEYS, "line_no", "line")
+    tried = slice_fields(
+        orphans.withColumn("spans", F.explode_outer(layouts)).withColumn("header", F.struct("spans")),
+        keep=(*LINE_KEYS, "line_no", "spans"),
+    )
+    temperatures = [F.col("tx_dryb_10"), F.col("tn_dryb_10")]
+    readable = [text.isNull() | parse_temperature(text).isNotNull() for text in temperatures]
+    fits = parse_reading_time("dtg").isNotNull() & F.col("location").isNotNull() & readable[0] & readable[1] & F.coalesce(*temperatures).isNotNull()
+    # Equal sums over all lines mean equal fields, in whatever order the lines come.
+    fields = F.sum(F.xxhash64("line_no", F.struct(*FIELDS)).cast("decimal(38,0)"))
+    scores = tried.groupBy(*LINE_KEYS, "spans").agg(
+        F.count("*").alias("orphans"), F.count_if(fits).alias("fitting"), fields.alias("fields")
+    )
+    best = scores.groupBy(*LINE_KEYS).agg(
+        F.max("orphans").alias("orphans"), F.max(F.struct("fitting", "fields", "spans")).alias("best"),
+        F.collect_list(F.struct("fitting", "fields")).alias("all"),
+    )
+    same = F.forall("all", lambda other: (other["fitting"] < F.col("best.fitting")) | (other["fields"] == F.col("best.fields")))
+    chosen = best.select(
+        *LINE_KEYS, ((F.col("best.fitting") >= least * F.col("orphans")) & same).alias("recovered"), F.col("best.spans").alias("spans")
     )
+    governed = orphans.join(chosen, list(LINE_KEYS)).withColumn("header", F.struct(F.when(F.col("recovered"), F.col("spans")).alias("spans")))
+    return slice_fields(governed, keep=(*LINE_KEYS, "line_no", "recovered"))
 
 
 def layout_catalog(lines: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spells.functions.rules import PRESETS, Rule
-from spells.operators import readings
+from spells.operators import notices, readings
 from spells.plans.landing import land_members
 from spells.sources.archive import LINE_SCHEMA
-from spells.sources.landing import RAW_SCHEMA
+from spells.sources.landing import RAW_SCHEMA, land_parquet
+from spells.sources.storage import path_exists
 from spells.streaming import state
 
 
@@ -61,6 +62,38 @@ def maintain_episodes(
     _run(writer, available_now)
 
 
+def notify_episodes(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, rules: Sequence[Rule] = PRESETS, available_now: bool = True
+) -> None:
+    """Give notice of each episode on the day it first meets its criteria.
+
+    File months must land in order, and each one's files together. Only readings
+    of a file's own month count, so a notice never changes. ``out_path`` holds
+    the runs of each batch, and those that may go on are what the next batch
+    starts from. A repeated batch replaces its own rows, so no notice is lost or
+    given twice. Read the notices with :func:`read_notices`."""
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        found = readings.clean_readings(batch, keep=("year", "month"))
+        days = readings.daily_extremes(found.filter((F.year("date") == F.col("year")) & (F.month("date") == F.col("month"))))
+        before = _read_runs(session, out_path).filter(F.col("batch") == batch_id - 1)
+        land_parquet(notices.episode_notices(days, before, rules).withColumn("batch", F.lit(batch_id)), out_path, ("batch",))
+
+    # A month's files must not be cut into several batches.
+    writer = _raw_stream(spark, source, 1_000_000).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    _run(writer, available_now)
+
+
+def _read_runs(spark: SparkSession, path: str) -> DataFrame:
+    schema = notices.OPEN_RUN_SCHEMA + ", batch long"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_notices(spark: SparkSession, path: str) -> DataFrame:
+    """``station, rule, from_date, notice_date, duration, special_days, extreme_temp`` of all notices given."""
+    return _read_runs(spark, path).filter("is_new").select("station", "rule", "from_date", "notice.*")
+
+
 def land_member_stream(
     spark: SparkSession, source: str, landed_path: str, checkpoint: str,
     files_per_batch: int = 16, available_now: bool = True,

@@ -2,10 +2,13 @@
 checked on invented members and against a plain-Python slicer."""
 
 import os
+import re
 
 import pandas as pd
-import pytest
+from pyspark.sql import functions as F
 
+from spells.functions.rules import COLDWAVE, HEATWAVE
+from spells.operators import readings, report, runs
 from spells.plans import archive as archive_jobs
 from spells.sources import fixed_width as fw
 
@@ -115,6 +118,55 @@ def test_scan_equals_python_slicer(spark, sf01):
     assert got == want
 
 
-@pytest.mark.parametrize("job", ["union_monthly_layouts", "layout_catalog", "fixed_width_layout"])
-def test_archive_jobs_run(spark, sf01, job):
-    assert getattr(archive_jobs, job)(spark, sf01).count() > 0
+def test_union_binds_reordered_columns_by_name(spark, sf01):
+    pdf = pd.read_parquet(os.path.join(sf01, "month_lines.parquet"))
+    want = {(a, m, m[8:], *rest) for a, m, *rest in _python_slice(pdf) if re.fullmatch(r"kis_tot_\d{4}(0[1-9]|1[0-2])", m)}
+    rows = [tuple(r) for r in archive_jobs.union_monthly_layouts(spark, sf01).collect()]
+    assert len(rows) == len(want) and set(rows) == want
+
+
+def test_reports_from_archives_equal_detection_on_sliced_rows(spark, sf01):
+    pdf = pd.read_parquet(os.path.join(sf01, "month_lines.parquet"))
+    rows = [(r[3], r[4], r[6], r[7]) for r in _python_slice(pdf) if re.fullmatch(r"kis_tot_\d{6}", r[1])]
+    raw = spark.createDataFrame(rows, "dtg string, location string, tx_dryb_10 string, tn_dryb_10 string")
+    days = readings.daily_extremes(readings.clean_readings(raw))
+    for rule, job in ((HEATWAVE, archive_jobs.heatwave_report_from_archive), (COLDWAVE, archive_jobs.coldwave_report_from_archive)):
+        found = runs.episodes(days.filter("station = '04170_T_a'"), rule)
+        assert job(spark, sf01).collect() == report.episode_report(found, rule).collect()
+
+
+def test_layout_catalog_counts_headers_members_and_lines(spark):
+    reordered = [JULY[1], JULY[2], AUGUST[0], AUGUST[1], AUGUST[3], AUGUST[0]]
+    df = lines_df(spark, {"kis_tot_200307": JULY, "kis_tot_200308": AUGUST, "kis_tot_200309": reordered})
+    found = {r["layout"]: (r["column_names"], r["headers"], r["members"], r["data_lines"]) for r in fw.layout_catalog(df).collect()}
+    assert found == {
+        "DTG:0 LOCATION:21 NAME:31 TN_DRYB_10:40 TX_DRYB_10:52": (["DTG", "LOCATION", "NAME", "TN_DRYB_10", "TX_DRYB_10"], 2, 2, 4),
+        "DTG:0 LOCATION:21 TX_DRYB_10:31 TN_DRYB_10:43": (["DTG", "LOCATION", "TX_DRYB_10", "TN_DRYB_10"], 3, 2, 4),
+    }
+
+
+def test_members_without_their_header_are_recovered(spark, sf01):
+    """Headers of a quarter of the members are taken away for this test."""
+    lines = spark.read.parquet(f"{sf01}/month_lines.parquet").filter(fw.is_exact_month_file("member"))
+    headers = lines.filter(fw.is_header("line")).groupBy("archive", "member").agg(F.count("*").alias("n"), F.min("line_no").alias("at"))
+    chosen = headers.filter(F.pmod(F.xxhash64("archive", "member"), F.lit(4)) == 0).filter("n = 1").drop("n").checkpoint()
+    cut = lines.join(chosen.select("archive", "member", F.col("at").alias("line_no")), ["archive", "member", "line_no"], "left_anti")
+    found = fw.recovered_lines(cut).join(chosen.select("archive", "member"), ["archive", "member"], "left_semi")
+    expected = fw.scan(lines).join(chosen, ["archive", "member"]).filter("line_no > at").drop("at")
+    assert chosen.count() > 1 and found.filter("recovered").count() >= 0.9 * found.count()
+    recovered = found.filter("recovered").drop("recovered")
+    missing = expected.join(found.filter("not recovered"), ["archive", "member", "line_no"], "left_anti").exceptAll(recovered.select(*expected.columns))
+    assert missing.isEmpty()
+
+
+def test_doubtful_members_stay_flagged(spark):
+    """Made-up members: one fits no layout, one fits two that swap the temperatures."""
+    swapped = ["# DTG                LOCATION  TN_DRYB_10  TX_DRYB_10"]
+    unclear, foreign = AUGUST[1:2] * 3, ["completely different text"] * 2
+    df = lines_df(spark, {"kis_tot_200308": AUGUST, "kis_tot_200309": swapped, "kis_tot_200310": unclear, "kis_tot_200311": foreign})
+    found = fw.recovered_lines(df)
+    assert found.count() == 5 and found.filter("recovered or dtg is not null").isEmpty()
+    known = fw.recovered_lines(df.filter("member <> 'kis_tot_200309'")).filter("recovered").collect()
+    assert [(r["member"], r["tx_dryb_10"], r["tn_dryb_10"]) for r in known] == [("kis_tot_200310", "18.0", "17.4")] * 3
+    without = fw.recovered_lines(df.filter("member > 'kis_tot_200309'"))
+    assert without.count() == 5 and without.filter("recovered").isEmpty()

@@ -58,3 +58,10 @@ def test_member_lines_number_across_splits(spark):
     assert got[5]["line"] == "bad � byte"
     assert got[19999]["line"] == lines[19999]
     assert {r["archive"] for r in got} == {"net_2003.tgz"}
+
+
+def test_archives_are_shared_out_by_size():
+    sizes = {"large": 900, **{f"small {i:02d}": 30 for i in range(60)}}
+    tasks = archive.share_out(sizes, 4)
+    load = [sum(sizes[path] for path, task in tasks.items() if task == t) for t in range(4)]
+    assert set(tasks) == set(sizes) and max(load) == 900 and max(load[t] for t in range(4) if t != tasks["large"]) <= 630
