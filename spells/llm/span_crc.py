@@ -9,7 +9,6 @@ are cut into blocks, which are folded together in pairs.
 from __future__ import annotations
 
 import zlib
-from functools import cache
 
 import numpy as np
 
@@ -20,17 +19,22 @@ CHUNK = 1 << 16
 CONSTANTS = np.array([zlib.crc32(bytes(size)) for size in range(1 << 10)], dtype=np.uint32)
 TABLE = np.array([zlib.crc32(bytes([byte]) + bytes(behind)) for behind in range(REACH) for byte in range(256)], dtype=np.uint32)
 TABLE ^= np.repeat(CONSTANTS[1 : REACH + 1], 256)
+#: Tables of _shifts, made when they are needed.
+SHIFTS: list[np.ndarray] = []
 
 
-@cache
 def _shifts(level: int) -> np.ndarray:
     """What REACH << level further bytes make of each of the four bytes of a CRC."""
-    values = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
-    if level:
-        return shifted(shifted(values, level - 1), level - 1)
-    zeros = bytes(REACH)
-    found = [zlib.crc32(zeros, int(value)) for value in values.ravel()]
-    return (np.array(found, dtype=np.uint32) ^ np.uint32(zlib.crc32(zeros))).reshape(4, 256)
+    while len(SHIFTS) <= level:
+        values = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
+        if SHIFTS:
+            last = len(SHIFTS) - 1
+            SHIFTS.append(shifted(shifted(values, last), last))
+        else:
+            zeros = bytes(REACH)
+            found = np.array([zlib.crc32(zeros, int(value)) for value in values.ravel()], dtype=np.uint32)
+            SHIFTS.append((found ^ np.uint32(zlib.crc32(zeros))).reshape(4, 256))
+    return SHIFTS[level]
 
 
 def shifted(values: np.ndarray, level: int) -> np.ndarray:
