@@ -11,7 +11,8 @@ from spells.sources.storage import fresh_dir
 def documents(spark, data_root):
     """Generated documents with copies of one, a text in an unknown language and odd rows."""
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
-    prose = docs.filter("lang = 'en' and length(text) > 1500").orderBy("doc_id").first()["text"]
+    good = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").filter("quality = 1").select("doc_id")
+    prose = docs.join(good, "doc_id").filter("lang = 'en' and length(text) > 1500").orderBy("doc_id").first()["text"]
     polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. " * 12
     made = [(-1, prose + " Once more.", "en"), (-2, prose + " Once more.", "en"), (-3, polish, None), (-4, None, "en"), (-5, "", None), (None, prose, None)]
     return docs.unionByName(spark.createDataFrame(made, docs.schema)).withColumn("length", F.lit(1))
