@@ -1,11 +1,14 @@
 """SimHash near-duplicates through an inverted index of fingerprint bytes.
 
-Two 64-bit fingerprints that differ in at most two bits agree in at least six
-of their eight bytes. The index therefore lists fingerprints under the values
-of every six byte positions: a pair meets in a list exactly when its count of
-shared bytes reaches that minimum, and is then verified bit by bit. A list
-never holds more than the 65,536 values of the two open bytes, however many
-documents are alike.
+Two 64-bit fingerprints that differ in at most two bits share at least six of
+their eight bytes, counted position by position. The index lists fingerprints
+by the bytes at several positions, chosen so that each such pair meets in a
+list. The shared bytes of the pairs in a list are tallied; pairs that reach the
+minimum are verified bit by bit.
+
+Long lists are divided by further bytes, up to the minimum that a pair must
+share. Such a list holds at most the 65,536 values of the two open bytes,
+however many documents are alike.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +31,8 @@ BYTES = 8
 SEED = 42
 #: Shingle hashes whose bits are counted at once.
 HASHES_AT_ONCE = 1 << 16
+#: Fingerprints in a list of the index before it is divided.
+LIST_ROWS = 256
 
 
 def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -64,19 +70,46 @@ def _byte_mask(positions: tuple[int, ...]) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def near_pairs(values: DataFrame, max_bits: int = 2) -> DataFrame:
+def _bytes_at(positions: tuple[int, ...]) -> Column:
+    """The fingerprint's bytes at ``positions`` as a key of the index."""
+    mask = _byte_mask(positions)
+    return F.struct(F.lit(mask).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bytes"))
+
+
+def shared_bytes(a: str, b: str) -> Column:
+    """Number of positions at which two fingerprints have the same byte."""
+    differing = F.col(a).bitwiseXOR(F.col(b))
+    return reduce(add, ((differing.bitwiseAND(F.lit(_byte_mask((i,)))) == 0).cast("int") for i in range(BYTES)))
+
+
+def near_pairs(values: DataFrame, max_bits: int = 2, list_rows: int = LIST_ROWS) -> DataFrame:
     """Pairs (a < b) of distinct ``fingerprint`` values at most ``max_bits``
-    apart. Works for up to six bits; more open bytes make longer lists."""
-    sets = list(combinations(range(BYTES), BYTES - max_bits))
-    lists = F.array(*(
-        F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(_byte_mask(s))).alias("bytes"))
-        for i, s in enumerate(sets)
-    ))
-    index = values.select("fingerprint", F.explode(lists).alias("key")).select("fingerprint", "key.*")
-    a = index.withColumnRenamed("fingerprint", "a")
-    b = index.withColumnRenamed("fingerprint", "b")
+    apart; a pair can come more than once. Works for up to six bits.
+
+    The positions form ``max_bits + 2`` groups, of which a pair shares at least
+    two whole ones. Each two groups give a list; one with over ``list_rows``
+    fingerprints is divided.
+    """
+    least = BYTES - max_bits
+    groups = [[i for i in range(BYTES) if i * (max_bits + 2) // BYTES == g] for g in range(max_bits + 2)]
+    short = [tuple(a + b) for a, b in combinations(groups, 2)]
+    index = values.select("fingerprint", F.explode(F.array(*map(_bytes_at, short))).alias("list"))
+    long = index.groupBy("list").count().filter(F.col("count") > list_rows).select("list", F.lit(True).alias("long"))
+    divided = reduce(
+        lambda others, positions: F.when(
+            F.col("list.positions") == _byte_mask(positions),
+            F.array(*(_bytes_at(s) for s in combinations(range(BYTES), least) if set(positions) <= set(s))),
+        ).otherwise(others),
+        (positions for positions in short if len(positions) < least), F.array("list"),
+    )
+    lists = F.when(F.col("long"), divided).otherwise(F.array("list"))
+    index = index.join(long, "list", "left").select("fingerprint", F.explode(lists).alias("list"))
+    index = stored(index.select("fingerprint", "list.*"), "fingerprint-index")
+    pairs = index.withColumnRenamed("fingerprint", "a").join(
+        index.withColumnRenamed("fingerprint", "b"), ["positions", "bytes"]
+    ).filter("a < b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return a.join(b, ["positions", "bytes"]).filter((F.col("a") < F.col("b")) & near).select("a", "b")
+    return pairs.filter(shared_bytes("a", "b") >= least).filter(near).select("a", "b")
 
 
 def _labels(rows: DataFrame, id_col: str, max_bits: int) -> DataFrame:

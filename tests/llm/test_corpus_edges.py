@@ -115,6 +115,19 @@ def test_simhash(odd, none):
     assert simhash.drop_near_duplicates(none).isEmpty()
 
 
+@pytest.mark.parametrize("max_bits, list_rows", [(0, 1), (1, 1), (2, 1), (2, 8), (2, 10_000), (3, 4), (6, 4)])
+def test_fingerprint_index_finds_every_near_pair(spark, max_bits, list_rows):
+    rng = np.random.default_rng(max_bits)
+    values = set(rng.integers(-(1 << 63), 1 << 63, 30).tolist()) | {0, -1}
+    for value in sorted(values):
+        for bits in range(1, 8):
+            flipped = sum(1 << int(i) for i in rng.choice(64, bits, replace=False))
+            values.add(int(np.uint64((value ^ flipped) & (1 << 64) - 1).view(np.int64)))
+    near = {(a, b) for a in values for b in values if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits}
+    rows = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    assert {tuple(pair) for pair in simhash.near_pairs(rows, max_bits, list_rows).collect()} == near
+
+
 def test_components_of_chains_stars_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 200), (7, 7), (None, 3)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
