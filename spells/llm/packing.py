@@ -51,11 +51,12 @@ def encoded(docs: DataFrame, config: str, end_id: int, id_col: str, text_col: st
 
 def with_global_start(tokens: DataFrame) -> DataFrame:
     """Add ``document_start``, the ids of all documents before this one, from
-    ``part`` and ``first``. The running total is over one row a partition."""
+    ``part`` and ``first``. The running total has one row a partition, so it is
+    small enough to send to every task and the ids need no shuffle."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return tokens.join(bases, "part").withColumn("document_start", F.col("base") + F.col("first"))
+    return tokens.join(F.broadcast(bases), "part").withColumn("document_start", F.col("base") + F.col("first"))
 
 
 def cut(tokens: DataFrame, length: int) -> DataFrame:
