@@ -1,6 +1,6 @@
-"""License notices found by matching templates with markup.
+"""License texts and notices found by matching templates with markup.
 
-A template is the wording of a notice. ``[...]`` marks a part that may be left
+A template is the wording of a whole license, or of a notice that names one. ``[...]`` marks a part that may be left
 out, and ``<n>`` stands for up to ``n`` words of any kind, such as a name or a
 year. Each template is compiled to an automaton over words; a text holds the
 notice where its words lead the automaton to the end, so that all mandatory
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spells.llm.batches import by_size
+from spells.llm.license_texts import LICENSES
 
 #: A-Z in lower case; ASCII signs and spaces part words; other bytes belong to words.
 WORD_BYTES = bytes(
@@ -29,7 +30,7 @@ WORD_BYTES = bytes(
 #: Short names of licenses, by label. They count wherever they stand.
 PHRASES = {"apache": "apache license", "gpl": "general public license", "mit": "mit license"}
 
-#: Notices by label.
+#: Notices that name a license, by label.
 NOTICES = {
     "apache-2.0": "licensed under the apache license [version] 2 0 [the license]",
     "gpl-2.0": "licensed under the [terms of the] [gnu] general public license [as published by the free software"
@@ -39,10 +40,6 @@ NOTICES = {
     "lgpl": "gnu lesser general public license",
     "agpl": "gnu affero general public license",
     "mit-notice": "released under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and"
-    " associated documentation files [the software] to deal in the software without restriction",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided"
-    " that the following conditions are met",
     "mpl-2.0": "subject to the terms of the mozilla public license [v] [version] 2 0",
     "cc-by-4.0": "licensed under [a] [the] cc by 4 0",
     "cc-by-nc-4.0": "licensed under [a] [the] cc by nc 4 0",
@@ -95,7 +92,7 @@ def compile_template(template: str) -> Automaton:
     """Automaton of a template. Raises ValueError for brackets that don't pair,
     and for a template that can begin or end with any word or match nothing."""
     automaton, opened, state = Automaton(), [], 0
-    for mark in re.findall(r"[\[\]]|<\d+>|[^\s\[\]<>]+", template.lower()):
+    for mark in re.findall(r"[\[\]]|<\d+>|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", template.lower()):
         if mark == "[":
             opened.append(state)
         elif mark == "]":
@@ -153,7 +150,7 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None,
     Null and empty texts have no words and no matches. Repeated rows and null
     ids stay; other columns are ignored.
     """
-    templates = {**PHRASES, **NOTICES} if templates is None else templates
+    templates = {**PHRASES, **NOTICES, **LICENSES} if templates is None else templates
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates)
@@ -176,8 +173,8 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None,
 
 def summary(scanned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """One row per scanned text: the places of short names (n_base, first_word,
-    last_word, base_labels), all labels, and a score: 1 when a whole notice
-    stands in the text, 0.5 when only a short name does, else 0."""
+    last_word, base_labels), all labels, and a score: 1 when a whole license
+    or notice stands in the text, 0.5 when only a short name does, else 0."""
     named = F.filter("matches", lambda m: m["label"].isin(*PHRASES))
     joined = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
     places = F.transform("named", lambda m: m["first_word"])

@@ -2,6 +2,7 @@
 clashing column names, and empty tables. All texts are made up for these tests."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,8 +11,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from spells.llm import (
-    byte_bpe, components, embedding_groups, fingerprints, language, licenses, packing, quality, sharding, simhash,
-    token_files, word_tokens,
+    byte_bpe, components, embedding_groups, fingerprints, language, license_texts, licenses, packing, quality, sharding,
+    simhash, token_files, word_tokens,
 )
 from spells.sources.storage import fresh_dir
 
@@ -216,6 +217,27 @@ def test_license_templates(odd, none):
     assert licenses.summary(licenses.scan(odd)).count() == 11 and licenses.scan(none).isEmpty()
 
 
+def _filled(template, name):
+    """A license as people write it: optional parts stay, ``name`` fills the free ones."""
+    return re.sub(r"<\d+>", name, template.replace("[", "").replace("]", ""))
+
+
+@pytest.mark.parametrize("label", license_texts.LICENSES)
+def test_licenses_need_all_their_wording(label):
+    scanner = licenses.Scanner(license_texts.LICENSES)
+    find = lambda words: [found for found, _, _ in scanner.find(words)]
+    template = license_texts.LICENSES[label]
+    words = licenses.text_words(_filled(template, "THE ACME PROJECT").upper().encode())
+    assert find([b"copyright", *words, b"end"]) == [label]
+    shortest = _filled(re.sub(r"\[[^]]*\]", "", template), "us")
+    assert find(licenses.text_words(shortest.encode())) == [label]
+    free = {i for i, word in enumerate(words) if word in (b"the", b"acme", b"project")}
+    optional = {i for i, word in enumerate(words) if word in (b"1", b"2", b"3", b"or", b"software", b"including", b"next", b"paragraph")}
+    for i in set(range(len(words))) - free - optional:
+        assert find([*words[:i], b"never", *words[i + 1 :]]) == [], words[i]
+    assert find(words[:-1]) == []
+
+
 def test_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [nan, 1.0]), (7, [inf, 1.0]),
@@ -226,6 +248,16 @@ def test_vectors(spark):
     assert linked == {1: (3, 1), 2: (3, 1), 3: (3, 1), 11: (3, 1), 12: (1, 12), None: (1, 12)}
 
 
+def test_few_planes_part_near_vectors():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(300, 32))
+    vectors = np.concatenate([centres, centres + 0.08 * rng.normal(size=centres.shape)])
+    signs = [bytes(row) for row in np.packbits(vectors @ rng.normal(size=(32, 250)) > 0, axis=1)]
+    block = np.arange(600) // 300
+    assert embedding_groups.may_link(signs, block, 0, 1, 250, 0.9).tolist() == list(range(600))
+    assert len(embedding_groups.may_link(signs, block, 0, 0, 250, 0.9)) < 150
+
+
 def test_hot_vectors_are_compared_in_blocks(spark):
     rng = np.random.default_rng(3)
     centre = rng.normal(size=16)
