@@ -6,6 +6,9 @@ and tables follow from the number of vectors and the wanted recall. Equal
 vectors are hashed once. Large buckets are cut into blocks, and each pair of
 blocks is compared in its own task, so no task holds a whole bucket. Tasks
 return link counts and one link per vector, never all pairs.
+
+Blocks first get only the vectors' sides of some planes, a few bytes each. The
+vectors themselves follow where these sides leave a link possible.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from spells.llm.stored import stored
 
 #: Vectors that a bucket should hold on average, and those that one block may hold.
 BUCKET_ROWS, BLOCK_ROWS = 256, 512
+#: Planes whose sides are compared before the vectors are.
+SIGN_BITS = 256
 
 
 def plan_tables(vectors: int, least: float, missed: float) -> tuple[int, int]:
@@ -34,6 +39,14 @@ def plan_tables(vectors: int, least: float, missed: float) -> tuple[int, int]:
     return planes, max(1, math.ceil(math.log(missed) / math.log(1 - same_side**planes)))
 
 
+def most_differing(planes: int, least: float) -> int:
+    """Planes that may part two vectors with cosine ``least``: six standard
+    deviations above the mean, which less than one pair in a million exceeds
+    where there are enough planes to rule out any."""
+    parted = math.acos(least) / math.pi
+    return math.ceil(planes * parted + 6 * math.sqrt(planes * parted * (1 - parted)))
+
+
 def as_matrix(column: pa.Array, dims: int) -> np.ndarray:
     """Unit vectors in double precision."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims)
@@ -42,7 +55,8 @@ def as_matrix(column: pa.Array, dims: int) -> np.ndarray:
 
 
 def _hashed(vectors: DataFrame, planes: int, tables: int, seed: int) -> DataFrame:
-    """Add ``buckets``, the vector's bucket in each table."""
+    """Add ``buckets``, the vector's bucket in each table, and ``signs``, its
+    sides of the first planes."""
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,10 +65,26 @@ def _hashed(vectors: DataFrame, planes: int, tables: int, seed: int) -> DataFram
                 sides = np.random.default_rng([seed, dims]).normal(size=(dims, tables * planes))
                 above = (as_matrix(part.column("embedding"), dims) @ sides > 0).reshape(-1, tables, planes)
                 buckets = (above << np.arange(planes)).sum(axis=2)
+                signs = np.packbits(above.reshape(len(part), -1)[:, :SIGN_BITS], axis=1)
                 lists = pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, tables, dtype=np.int32), buckets.ravel())
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "buckets"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(map(bytes, signs), pa.binary())], names)
+
+    schema = T.StructType([
+        *vectors.schema, T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("signs", T.BinaryType())
+    ])
+    names = schema.names
+    return vectors.mapInArrow(hash_all, schema)
 
-    return vectors.mapInArrow(hash_all, T.StructType([*vectors.schema, T.StructField("buckets", T.ArrayType(T.LongType()))]))
+
+def may_link(signs: list[bytes], block: np.ndarray, left: int, right: int, planes: int, least: float) -> np.ndarray:
+    """Rows of two blocks, or of one, that few planes part from another row."""
+    sides = np.unpackbits(np.frombuffer(b"".join(signs), np.uint8).reshape(len(signs), -1), axis=1, count=planes)
+    sides = sides.astype(np.float32) * 2 - 1
+    ours, others = np.flatnonzero(block == left), np.flatnonzero(block == right)
+    near = (planes - sides[ours] @ sides[others].T) / 2 <= most_differing(planes, least)
+    if left == right:
+        np.fill_diagonal(near, False)
+    return np.union1d(ours[near.any(axis=1)], others[near.any(axis=0)])
 
 
 def link_block(cell: pa.Table, table: int, left: int, right: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,24 +134,35 @@ def near_vectors(embeddings: DataFrame, least: float = 0.9, missed: float = 0.00
     )
     planes, tables = plan_tables(classes.count(), least, missed)
     hashed = _hashed(classes.select("class", "embedding", "copies", "dims"), planes, tables, seed)
-    placed = stored(hashed, "hashed-vectors").select("*", F.posexplode("buckets").alias("table", "bucket"))
+    hashed = stored(hashed, "hashed-vectors")
+    placed = hashed.select("class", "signs", "dims", F.posexplode("buckets").alias("table", "bucket"))
     key = ["dims", "table", "bucket"]
     sizes = placed.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     block = F.pmod(F.xxhash64("class"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = placed.join(sizes, key).withColumn("block", block).withColumn("other", other).select(
-        "class", "embedding", "copies", "buckets", "block", *key,
+        "class", "signs", "block", *key,
         F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
     )
+    cell_key = [*key, "left", "right"]
+    signs = min(SIGN_BITS, planes * tables)
+
+    def sift(values: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        left, right = (k.as_py() for k in values[3:])
+        rows = may_link(cell.column("signs").to_pylist(), cell.column("block").to_numpy(), left, right, signs, least)
+        return cell.drop_columns(["signs"]).take(rows)
+
+    sifted = cells.groupBy(cell_key).applyInArrow(sift, cells.drop("signs").schema)
+    close = sifted.join(hashed.select("class", "embedding", "copies", "buckets"), "class")
 
-    def compare(cell_key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        _, table, _, left, right = (k.as_py() for k in cell_key)
+    def compare(values: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        _, table, _, left, right = (k.as_py() for k in values)
         linked, links, first = link_block(cell, table, left, right, least)
         names = cell.column("class").to_numpy()
         return pa.table({"class": names[linked], "links": links, "first": names[first]})
 
     found = stored(
-        cells.groupBy(*key, "left", "right").applyInArrow(compare, "class long, links long, first long"), "vector-links"
+        close.groupBy(cell_key).applyInArrow(compare, "class long, links long, first long"), "vector-links"
     )
     counts = found.groupBy("class").agg(F.sum("links").alias("links"))
     roots = components(found.select("class", "first")).withColumnRenamed("node", "class")
