@@ -7,8 +7,8 @@ vectors are hashed once. Large buckets are cut into blocks, and each pair of
 blocks is compared in its own task, so no task holds a whole bucket. Tasks
 return link counts and one link per vector, never all pairs.
 
-Blocks first get only the vectors' sides of some planes, a few bytes each. The
-vectors themselves follow where these sides leave a link possible.
+Blocks first get the vectors rounded to one byte a number. The vectors themselves
+follow where these leave a link possible.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from spells.llm.stored import stored
 
 #: Vectors that a bucket should hold on average, and those that one block may hold.
 BUCKET_ROWS, BLOCK_ROWS = 256, 512
-#: Planes whose sides are compared before the vectors are.
-SIGN_BITS = 256
 
 
 def plan_tables(vectors: int, least: float, missed: float) -> tuple[int, int]:
@@ -39,14 +37,6 @@ def plan_tables(vectors: int, least: float, missed: float) -> tuple[int, int]:
     return planes, max(1, math.ceil(math.log(missed) / math.log(1 - same_side**planes)))
 
 
-def most_differing(planes: int, least: float) -> int:
-    """Planes that may part two vectors with cosine ``least``: six standard
-    deviations above the mean, which less than one pair in a million exceeds
-    where there are enough planes to rule out any."""
-    parted = math.acos(least) / math.pi
-    return math.ceil(planes * parted + 6 * math.sqrt(planes * parted * (1 - parted)))
-
-
 def as_matrix(column: pa.Array, dims: int) -> np.ndarray:
     """Unit vectors in double precision."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims)
@@ -54,34 +44,46 @@ def as_matrix(column: pa.Array, dims: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def in_bytes(vectors: np.ndarray) -> np.ndarray:
+    """Vectors stretched to a largest number of 127 and rounded."""
+    return np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+
+
 def _hashed(vectors: DataFrame, planes: int, tables: int, seed: int) -> DataFrame:
-    """Add ``buckets``, the vector's bucket in each table, and ``signs``, its
-    sides of the first planes."""
+    """Add ``buckets``, the vector's bucket in each table, and ``rounded``, its
+    direction in one signed byte a number."""
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dims in set(batch.column("dims").to_pylist()):
                 part = batch.filter(pa.compute.equal(batch.column("dims"), dims))
                 sides = np.random.default_rng([seed, dims]).normal(size=(dims, tables * planes))
-                above = (as_matrix(part.column("embedding"), dims) @ sides > 0).reshape(-1, tables, planes)
+                units = as_matrix(part.column("embedding"), dims)
+                above = (units @ sides > 0).reshape(-1, tables, planes)
                 buckets = (above << np.arange(planes)).sum(axis=2)
-                signs = np.packbits(above.reshape(len(part), -1)[:, :SIGN_BITS], axis=1)
+                rounded = pa.array(map(bytes, in_bytes(units)), pa.binary())
                 lists = pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, tables, dtype=np.int32), buckets.ravel())
-                yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(map(bytes, signs), pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, rounded], names)
 
     schema = T.StructType([
-        *vectors.schema, T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("signs", T.BinaryType())
+        *vectors.schema, T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("rounded", T.BinaryType())
     ])
     names = schema.names
     return vectors.mapInArrow(hash_all, schema)
 
 
-def may_link(signs: list[bytes], block: np.ndarray, left: int, right: int, planes: int, least: float) -> np.ndarray:
-    """Rows of two blocks, or of one, that few planes part from another row."""
-    sides = np.unpackbits(np.frombuffer(b"".join(signs), np.uint8).reshape(len(signs), -1), axis=1, count=planes)
-    sides = sides.astype(np.float32) * 2 - 1
+def may_link(rounded: np.ndarray, block: np.ndarray, left: int, right: int, least: float) -> np.ndarray:
+    """Rows of two blocks, or of one, that can have a cosine of ``least`` with
+    another row. Rounding moves each number by half at most, which bounds the
+    angle that it turns a vector by; no link is ruled out."""
+    vectors = rounded.astype(np.float32)
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    moved = math.sqrt(vectors.shape[1]) / 2
+    turned = math.asin(min(1.0, moved / max(moved, float(lengths.min()) - moved)))
+    enough = math.cos(min(math.pi, math.acos(least) + 2 * turned)) - 1e-4  # for single precision
+    vectors /= lengths
     ours, others = np.flatnonzero(block == left), np.flatnonzero(block == right)
-    near = (planes - sides[ours] @ sides[others].T) / 2 <= most_differing(planes, least)
+    near = vectors[ours] @ vectors[others].T >= enough
     if left == right:
         np.fill_diagonal(near, False)
     return np.union1d(ours[near.any(axis=1)], others[near.any(axis=0)])
@@ -135,24 +137,23 @@ def near_vectors(embeddings: DataFrame, least: float = 0.9, missed: float = 0.00
     planes, tables = plan_tables(classes.count(), least, missed)
     hashed = _hashed(classes.select("class", "embedding", "copies", "dims"), planes, tables, seed)
     hashed = stored(hashed, "hashed-vectors")
-    placed = hashed.select("class", "signs", "dims", F.posexplode("buckets").alias("table", "bucket"))
+    placed = hashed.select("class", "rounded", "dims", F.posexplode("buckets").alias("table", "bucket"))
     key = ["dims", "table", "bucket"]
     sizes = placed.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     block = F.pmod(F.xxhash64("class"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = placed.join(sizes, key).withColumn("block", block).withColumn("other", other).select(
-        "class", "signs", "block", *key,
+        "class", "rounded", "block", *key,
         F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
     )
     cell_key = [*key, "left", "right"]
-    signs = min(SIGN_BITS, planes * tables)
 
     def sift(values: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
         left, right = (k.as_py() for k in values[3:])
-        rows = may_link(cell.column("signs").to_pylist(), cell.column("block").to_numpy(), left, right, signs, least)
-        return cell.drop_columns(["signs"]).take(rows)
+        rounded = np.frombuffer(b"".join(cell.column("rounded").to_pylist()), np.int8).reshape(len(cell), -1)
+        return cell.drop_columns(["rounded"]).take(may_link(rounded, cell.column("block").to_numpy(), left, right, least))
 
-    sifted = cells.groupBy(cell_key).applyInArrow(sift, cells.drop("signs").schema)
+    sifted = cells.groupBy(cell_key).applyInArrow(sift, cells.drop("rounded").schema)
     close = sifted.join(hashed.select("class", "embedding", "copies", "buckets"), "class")
 
     def compare(values: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:

@@ -248,14 +248,19 @@ def test_vectors(spark):
     assert linked == {1: (3, 1), 2: (3, 1), 3: (3, 1), 11: (3, 1), 12: (1, 12), None: (1, 12)}
 
 
-def test_few_planes_part_near_vectors():
-    rng = np.random.default_rng(5)
-    centres = rng.normal(size=(300, 32))
-    vectors = np.concatenate([centres, centres + 0.08 * rng.normal(size=centres.shape)])
-    signs = [bytes(row) for row in np.packbits(vectors @ rng.normal(size=(32, 250)) > 0, axis=1)]
+@pytest.mark.parametrize("dims", [2, 32, 300])
+def test_rounded_vectors_keep_every_link(dims):
+    rng = np.random.default_rng(dims)
+    centres = rng.normal(size=(300, dims)) ** 3  # a few large numbers, many small ones
+    vectors = np.concatenate([centres, centres + rng.normal(size=centres.shape) * np.abs(centres).mean() * 0.9])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     block = np.arange(600) // 300
-    assert embedding_groups.may_link(signs, block, 0, 1, 250, 0.9).tolist() == list(range(600))
-    assert len(embedding_groups.may_link(signs, block, 0, 0, 250, 0.9)) < 150
+    for left, right in ((0, 1), (0, 0)):
+        a, b = np.nonzero(units[block == left] @ units[block == right].T >= 0.9)
+        pairs = [(i, j + 300 * right) for i, j in zip(a.tolist(), b.tolist()) if i != j + 300 * right]
+        found = embedding_groups.may_link(embedding_groups.in_bytes(units), block, left, right, 0.9).tolist()
+        assert {i for pair in pairs for i in pair} <= set(found)
+        assert dims == 2 or len(found) < 600
 
 
 def test_hot_vectors_are_compared_in_blocks(spark):
