@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # (or a point and digits), and an optional exponent.
 NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# The three styles of a reading time.
+TIME_TEXT = r"^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d|\d\d-\d\d-\d\d \d\d:\d\d:\d\d|\d{14})\z"
+
 # Characters removed around temperature text (Java's \s class).
 WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -22,13 +25,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _separators_at(s: Column, positions: dict[int, str]) -> Column:
-    cond = F.lit(True)
-    for pos, ch in positions.items():
-        cond = cond & (F.substring(s, pos, 1) == F.lit(ch))
-    return cond
-
-
 def _century(year: Column, base_year: int) -> Column:
     """First two digits of a year written with its last two, which lies in the
     hundred years from ``base_year``."""
@@ -45,26 +41,18 @@ def iso_time_text(dtg: Column | str, base_year: int = 2000) -> Column:
     to 99 years later) and ``yyyyMMddHHmmss``. Each field has exactly its digits and the whole text
     must match.
 
-    Styles are told apart by length and fixed separator positions, and every
-    other character must be a digit. Only plain string functions on the
-    input column are used, each derived value once, so the generated code
-    stays small.
+    One regular expression tests the text, which takes a fraction of the time
+    of testing its characters with string functions. The length then tells
+    the style.
     """
     s = _col(dtg)
     n = F.length(s)
-    digits = F.translate(s, "-: ", "")
-    numeric = F.translate(digits, "0123456789", "") == F.lit("")
-    digit_count = F.when(n == 19, 14).when(n == 17, 12).when(n == 14, 14)
     compact_iso = F.concat(
         F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"), F.substring(s, 7, 2), F.lit(" "),
         F.substring(s, 9, 2), F.lit(":"), F.substring(s, 11, 2), F.lit(":"), F.substring(s, 13, 2),
     )
-    iso = (
-        F.when((n == 19) & _separators_at(s, {5: "-", 8: "-", 11: " ", 14: ":", 17: ":"}), s)
-        .when((n == 17) & _separators_at(s, {3: "-", 6: "-", 9: " ", 12: ":", 15: ":"}), F.concat(_century(F.substring(s, 1, 2), base_year), s))
-        .when(n == 14, compact_iso)
-    )
-    return F.when(numeric & (F.length(digits) == digit_count), iso)
+    iso = F.when(n == 19, s).when(n == 17, F.concat(_century(F.substring(s, 1, 2), base_year), s)).otherwise(compact_iso)
+    return F.when(s.rlike(TIME_TEXT), iso)
 
 
 def parse_reading_time(dtg: Column | str, base_year: int = 2000) -> Column:

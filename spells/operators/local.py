@@ -22,8 +22,9 @@ def typical_temperatures(readings: DataFrame) -> DataFrame:
 def with_contradicted(readings: DataFrame, most: float = 30.0) -> DataFrame:
     """Readings with ``contradicted_tx`` and ``contradicted_tn``: values more
     than ``most`` degrees from the typical one of their date, which are null in
-    ``tx`` and ``tn``. ``readings`` are read twice."""
-    typical = typical_temperatures(readings)
+    ``tx`` and ``tn``. The typical temperatures are found at once and kept, so
+    that using the result several times doesn't find them again."""
+    typical = typical_temperatures(readings).checkpoint()
     # One row a calendar date, so its size is bounded.
     rows = readings.join(F.broadcast(typical), "date", "left")
     odd = {f"contradicted_{kind}": F.when(F.abs(F.col(kind) - F.col(f"typical_{kind}")) > most, F.col(kind)) for kind in ("tx", "tn")}

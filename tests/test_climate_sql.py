@@ -1,6 +1,7 @@
 """Jobs and operators on days equal their reference SQL, on the generated
 tables and on the copy with odd rows."""
 
+import datetime as dt
 import os
 
 import oracle
@@ -80,3 +81,12 @@ def test_percentiles_are_close(spark, path):
         exact, slack = -(-9 * len(values) // 10), 0.01 * len(values) + 1
         ranks = [i for i, value in enumerate(values, 1) if value == r["p90"]]
         assert r["n"] == len(values) and any(abs(rank - exact) <= slack for rank in ranks)
+
+
+def test_typical_temperatures_are_found_once(spark):
+    rows = [("a", dt.datetime(2003, 7, 1, 12), dt.date(2003, 7, 1), 20.0, 10.0)]
+    found = spark.createDataFrame(rows, "station string, ts timestamp_ntz, date date, tx double, tn double")
+    checked = local.with_contradicted(found)
+    # Each use of the result would repeat what its plan still holds.
+    assert "percentile" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    assert checked.select("tx", "typical_tx").first() == (20.0, 20.0)
