@@ -88,6 +88,17 @@ def test_a_step_writes_only_the_months_it_touches(spark, scratch):
     assert found == [(dt.date(2003, 7, 27), dt.date(2003, 9, 3), 39, 8, 33.0)]
 
 
+def test_a_month_step_opens_only_its_own_files(spark, sf001, monkeypatch):
+    plans = []
+
+    def plan(session, batch, *_, **__):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(state, "apply_raw_batch", plan)
+    incremental.monthly_incremental_episodes(spark, sf001)
+    assert plans and all("PartitionFilters: [isnotnull(year" in found for found in plans)
+
+
 def test_joined_month_runs_equal_runs_of_all_days(spark, sf01):
     days = daily.daily_extremes(spark, sf01)
     columns = ["rule", "station", *runs.RUN_COLUMNS]
