@@ -60,7 +60,9 @@ def clean_readings(
     temperatures are missing stay. Repeated rows stay repeated.
     """
     codes = _station_set(stations)
-    ts = parse_reading_time(dtg, base_year)
+    # As an exploded array, each time is parsed once; a plain column would be
+    # parsed again for every filter on the time or date.
+    ts = F.explode(F.array(parse_reading_time(dtg, base_year)))
     out = raw.select(
         *[F.col(k) for k in keep],
         station_code(location).alias("station"),

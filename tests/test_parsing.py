@@ -92,3 +92,10 @@ def test_month_range_predicate(spark):
     df = spark.createDataFrame([(y, m) for y in (2003, 2004) for m in range(1, 13)], "year int, month int")
     got = df.filter(MonthRange.of("200311", "200402").predicate()).count()
     assert got == 4
+
+
+def test_cleaning_parses_each_time_once(spark):
+    raw = spark.createDataFrame([], "dtg string, location string, tx_dryb_10 string, tn_dryb_10 string, month int")
+    found = readings.clean_readings(raw.repartition(1), keep=("month",)).filter("month(date) = month and year(date) > 2000")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
