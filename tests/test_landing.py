@@ -9,7 +9,7 @@ from spells.functions.months import MonthRange
 from spells.functions.rules import COLDWAVE, HEATWAVE
 from spells.operators import readings, report, runs
 from spells.plans import landing
-from spells.sources.landing import RAW_SCHEMA, land_by_station, land_parquet, read_landed, read_months
+from spells.sources.landing import RAW_SCHEMA, land_by_station, land_parquet, read_csv_by_header, read_landed, read_months
 from spells.sources.storage import read_table
 
 
@@ -105,6 +105,20 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_csv_rows_are_bound_to_headers_without_sorting_them(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n3,\n")
+    (tmp_path / "b.csv").write_text("y,x\n5,4\n")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        df = read_csv_by_header(spark, str(tmp_path))
+        assert sorted(map(tuple, df.select("x", "y").collect())) == [("1", "2"), ("3", None), ("4", "5")]
+        assert "Sort" not in plan_of(df) and "hashpartitioning" not in plan_of(df)
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_report_reads_one_stations_part_of_the_chosen_months(spark, sf01, scratch):
     landing.land_station_readings(read_table(spark, sf01, "obs_raw"), scratch)
     df = landing.heatwave_report_from_landed(spark, sf01, first="201201", last="201212", store=scratch)
